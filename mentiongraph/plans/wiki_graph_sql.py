@@ -171,16 +171,21 @@ _REPORTS = {
         "(SELECT source FROM edges UNION SELECT target FROM edges)"
     ),
     "reciprocal_refs": (
-        "WITH d AS (SELECT subreddit_from AS s, subreddit_to AS t, sum(total) AS w FROM refs "
-        "WHERE subreddit_from <> subreddit_to GROUP BY 1, 2) "
         "SELECT x.s AS a, x.t AS b, CAST(x.w AS BIGINT) AS a_to_b, CAST(y.w AS BIGINT) AS b_to_a "
-        "FROM d x JOIN d y ON x.s = y.t AND x.t = y.s WHERE x.s < x.t"
+        "FROM directed x JOIN directed y ON x.s = y.t AND x.t = y.s WHERE x.s < x.t"
     ),
 }
 
 
+# Summed weight per ordered pair of different communities.
+_DIRECTED = (
+    ", directed AS (SELECT subreddit_from AS s, subreddit_to AS t, sum(total) AS w FROM refs "
+    "WHERE subreddit_from <> subreddit_to GROUP BY 1, 2) "
+)
+
+
 def _compose(select: str) -> str:
-    return WIKI_GRAPH_CTES + select
+    return WIKI_GRAPH_CTES.rstrip() + _DIRECTED + select
 
 
 WIKI_REPORT_SQL = {name: _compose(select) for name, select in _REPORTS.items()}

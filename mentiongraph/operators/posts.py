@@ -64,12 +64,13 @@ def post_mention_edges(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _utc_month(ts: str) -> F.Column:
-    return F.date_format(F.timestamp_seconds(F.col(ts)), "yyyy-MM")
+def utc_day(ts: str) -> F.Column:
+    """UTC calendar day of epoch seconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.col(ts) / F.lit(86400)).cast("int"))
 
 
-def _utc_day(ts: str) -> F.Column:
-    return F.to_date(F.timestamp_seconds(F.col(ts)))
+def _utc_month(ts: str) -> F.Column:
+    return F.date_format(utc_day(ts), "yyyy-MM")
 
 
 def monthly_target_mentions(mentions: DataFrame) -> DataFrame:
@@ -167,7 +168,7 @@ def post_mentions_of_unresolved(mentions: DataFrame, meta: DataFrame) -> DataFra
 
 
 def daily_mention_counts(mentions: DataFrame) -> DataFrame:
-    return mentions.groupBy(_utc_day("created_utc").alias("day"), "is_submission").agg(
+    return mentions.groupBy(utc_day("created_utc").alias("day"), "is_submission").agg(
         F.count(F.lit(1)).cast("bigint").alias("mentions"),
         F.count_distinct("author").cast("bigint").alias("authors"),
         F.count_distinct("subreddit_to").cast("bigint").alias("targets"),
@@ -199,15 +200,16 @@ def ingest_report_by_file(decoded: DataFrame) -> DataFrame:
 def late_records_by_file(posts: DataFrame) -> DataFrame:
     """Records created in a month earlier than their file's month."""
     file_month = F.regexp_extract("path", r"R[CS]_([0-9]{4}-[0-9]{2})", 1)
-    month_start = F.try_to_timestamp(F.concat(file_month, F.lit("-01")), F.lit("yyyy-MM-dd"))
+    # Epoch second at which the file's UTC month starts (date arithmetic only,
+    # so the session time zone plays no part).
+    month_start = F.unix_date(F.try_to_date(F.concat(file_month, F.lit("-01")), "yyyy-MM-dd")).cast("bigint") * 86400
     rows = posts.select(
         "path",
-        F.timestamp_seconds("created_utc").alias("_ts"),
         month_start.alias("_start"),
         F.col("created_utc").cast("bigint").alias("_sec"),
     )
-    late = F.col("_ts") < F.col("_start")
-    lag_days = F.floor((F.unix_seconds("_start") - F.col("_sec")) / F.lit(86400)).cast("int")
+    late = F.col("_sec") < F.col("_start")
+    lag_days = F.floor((F.col("_start") - F.col("_sec")) / F.lit(86400)).cast("int")
     return rows.groupBy("path").agg(
         F.count(F.lit(1)).cast("bigint").alias("valid"),
         F.count_if(late).cast("bigint").alias("late"),

@@ -16,9 +16,13 @@ STYLESHEET = "config/stylesheet"
 
 
 def as_utc_timestamp(c: str) -> F.Column:
-    """A wall-clock UTC time (``TIMESTAMP_NTZ``) as a ``TIMESTAMP`` instant,
-    whatever the session time zone; ``TIMESTAMP`` input is unchanged."""
-    return F.to_utc_timestamp(F.col(c).cast("timestamp"), F.current_timezone())
+    """A UTC wall-clock time (``TIMESTAMP_NTZ``, as the snapshots store it)
+    as a ``TIMESTAMP`` instant, whatever the session time zone.
+
+    The cast reads the wall clock in the session zone; ``from_utc_timestamp``
+    then moves it so that the same wall clock is read in UTC.
+    """
+    return F.from_utc_timestamp(F.col(c).cast("timestamp"), F.current_timezone())
 
 
 def latest_community_meta(meta: DataFrame) -> DataFrame:

@@ -289,7 +289,7 @@ def _graph(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame,
 def export_graph_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Graph nodes, also written as a CSV file with a header."""
     nodes, _, store = _graph(spark, source_dir)
-    write_csv(nodes.coalesce(1), f"{store}/export/nodes_csv")
+    write_csv(nodes, f"{store}/export/nodes_csv")
     return nodes
 
 
@@ -358,5 +358,5 @@ def detect_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     nodes, pairs, store = _pairs(spark, source_dir)
     path = f"{store}/clusters/louvain"
     if not is_committed(spark, path):
-        write_table(louvain(nodes, pairs), path)
+        write_table(louvain(nodes, pairs, levels=1), path)
     return read_table(spark, path)

@@ -181,7 +181,7 @@ def ingest_report_by_file(decoded: DataFrame) -> DataFrame:
     Takes ``decode_records`` rows, so every figure comes from one pass over
     the lines and one grouped aggregate.
     """
-    valid = ~F.col("blank") & F.col("reason").isNull()
+    valid = F.col("valid")
     n = F.when(valid & F.col("text").isNotNull(), F.size(post_mentions("text"))).otherwise(F.lit(0))
     return (
         decoded.select("path", "blank", valid.alias("_valid"), F.col("reason").isNotNull().alias("_rej"), n.alias("_n"))

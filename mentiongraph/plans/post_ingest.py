@@ -77,7 +77,7 @@ def ingest_post_dumps(
             store,
             "quarantine",
         )
-        valid = decoded.where(~F.col("blank") & F.col("reason").isNull())
+        valid = decoded.where(F.col("valid"))
         write_table(explode_mentions(valid), store, "mentions")
         mentions = read_table(spark, store, "mentions")
 

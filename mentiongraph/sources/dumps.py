@@ -52,16 +52,25 @@ def decode_records(lines: DataFrame) -> DataFrame:
     """Attach ``reason`` (null when valid) and the decoded fields.
 
     Input: ``read_post_dumps`` rows. Output adds ``created_utc, subreddit,
-    author, text, blank, reason``; ``text`` is ``body`` for comments and
+    author, text, blank, valid, reason``; ``text`` is ``body`` for comments and
     ``selftext`` for submissions.
     """
     keys = F.json_object_keys("value")
     rec = F.from_json("value", _RECORD_SCHEMA)
+    # Parse once per line. The parsed values come out of a one-row
+    # ``inline`` (a generator), so filters on validity cannot be pushed below
+    # it and inline the JSON parsing into every condition that reads it.
     staged = lines.select(
         "*",
-        keys.alias("_keys"),
-        rec.alias("_rec"),
-        F.col("value").rlike(r"^\s*$").alias("blank"),
+        F.inline(
+            F.array(
+                F.struct(
+                    keys.alias("_keys"),
+                    rec.alias("_rec"),
+                    F.col("value").rlike(r"^\s*$").alias("blank"),
+                )
+            )
+        ),
     )
     sub = F.col("is_submission")
     k = F.col("_keys")
@@ -98,12 +107,29 @@ def decode_records(lines: DataFrame) -> DataFrame:
             F.concat(text_name, F.lit(" is "), text_type),
         )
     )
+    text_ok = F.when(sub, text_field.isNull() | text_type.isin("STRING", "VOID")).otherwise(
+        text_field.isNotNull() & (text_type == "STRING")
+    )
+    # The same rules as ``reason`` as one predicate, so jobs that keep only
+    # valid records never evaluate the message chain.
+    valid = F.coalesce(
+        ~F.col("blank")
+        & k.isNotNull()
+        & ~repeated
+        & (typ("created_utc") == "BIGINT")
+        & ts_int.isNotNull()
+        & (typ("subreddit") == "STRING")
+        & (typ("author") == "STRING")
+        & text_ok,
+        F.lit(False),
+    )
     return staged.select(
         "path",
         "line_no",
         "is_submission",
         "value",
         "blank",
+        valid.alias("valid"),
         reason.alias("reason"),
         ts_int.alias("created_utc"),
         F.variant_get(r["subreddit"], "$", "string").alias("subreddit"),
@@ -115,7 +141,7 @@ def decode_records(lines: DataFrame) -> DataFrame:
 def _valid(lines: DataFrame, is_submission: bool) -> DataFrame:
     return decode_records(
         read_post_dumps(lines).where(F.col("is_submission") == F.lit(is_submission))
-    ).where(~F.col("blank") & F.col("reason").isNull())
+    ).where(F.col("valid"))
 
 
 def parse_comments(lines: DataFrame) -> DataFrame:
@@ -155,7 +181,7 @@ def normalize_posts(lines: DataFrame) -> DataFrame:
     """
     return (
         decode_records(read_post_dumps(lines))
-        .where(~F.col("blank") & F.col("reason").isNull())
+        .where(F.col("valid"))
         .select(
             "path",
             "line_no",

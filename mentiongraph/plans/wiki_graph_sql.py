@@ -170,6 +170,49 @@ _REPORTS = {
         "SELECT id, subscribers, nsfw FROM nodes WHERE id NOT IN "
         "(SELECT source FROM edges UNION SELECT target FROM edges)"
     ),
+    "self_refs": (
+        "SELECT subreddit_from, name, subreddit_to, CAST(total AS BIGINT) AS total, "
+        "subreddit_from = subreddit_to AS is_self FROM refs"
+    ),
+    "refs_by_target_status": (
+        "SELECT r.subreddit_from, r.name, r.subreddit_to, CAST(r.total AS BIGINT) AS total, "
+        "CASE WHEN c.name IS NULL THEN 'unregistered' WHEN c.nsfw IS NOT NULL THEN 'valid' ELSE 'missing' END "
+        "AS target_status FROM refs r LEFT JOIN communities c ON r.subreddit_to = c.name"
+    ),
+    "community_status": (
+        "SELECT name, nsfw IS NOT NULL AS valid, nsfw IS NULL AS missing, "
+        "coalesce(nsfw IS NOT NULL AND NOT disconnected, false) AS graph_node FROM communities"
+    ),
+    "nsfw_mention_matrix": (
+        "SELECT s.nsfw AS source_nsfw, t.nsfw AS target_nsfw, CAST(count(*) AS BIGINT) AS n, "
+        "CAST(sum(r.total) AS BIGINT) AS total FROM refs r "
+        "JOIN communities s ON r.subreddit_from = s.name JOIN communities t ON r.subreddit_to = t.name "
+        "WHERE r.subreddit_from <> r.subreddit_to AND s.nsfw IS NOT NULL AND t.nsfw IS NOT NULL GROUP BY 1, 2"
+    ),
+    "wiki_mentions": (
+        "SELECT subreddit AS subreddit_from, name, "
+        "lower(unnest(regexp_extract_all(content, '[^-0-9A-Za-z_]r/([-0-9A-Za-z_]{1,20})[^-0-9A-Za-z_]', 1))) "
+        "AS target FROM pages WHERE content IS NOT NULL"
+    ),
+    "build_wiki_refs_snapshot": (
+        "SELECT subreddit AS subreddit_from, name, subreddit_to, CAST(count(*) AS BIGINT) AS total FROM ("
+        "SELECT subreddit, name, "
+        "lower(unnest(regexp_extract_all(content, '[^-0-9A-Za-z_]r/([-0-9A-Za-z_]{1,20})[^-0-9A-Za-z_]', 1))) "
+        "AS subreddit_to FROM (SELECT subreddit, name, content, row_number() OVER ("
+        "PARTITION BY lower(subreddit), name ORDER BY fetched_at DESC, subreddit DESC) AS rn FROM wiki_pages) "
+        "WHERE rn = 1 AND name <> 'config/stylesheet' AND content IS NOT NULL) GROUP BY ALL"
+    ),
+    "community_profile": (
+        "SELECT c.name, c.nsfw, c.subscribers, CAST(c.round AS INTEGER) AS round, c.disconnected, "
+        "CAST(coalesce(pg.n, 0) AS BIGINT) AS pages, CAST(coalesce(o.t, 0) AS BIGINT) AS out_total, "
+        "CAST(coalesce(o.d, 0) AS BIGINT) AS out_degree, CAST(coalesce(i.t, 0) AS BIGINT) AS in_total, "
+        "CAST(coalesce(i.d, 0) AS BIGINT) AS in_degree FROM communities c "
+        "LEFT JOIN (SELECT subreddit, count(*) AS n FROM pages GROUP BY 1) pg ON pg.subreddit = c.name "
+        "LEFT JOIN (SELECT subreddit_from, sum(total) AS t, count(DISTINCT subreddit_to) AS d FROM refs "
+        "WHERE subreddit_from <> subreddit_to GROUP BY 1) o ON o.subreddit_from = c.name "
+        "LEFT JOIN (SELECT subreddit_to, sum(total) AS t, count(DISTINCT subreddit_from) AS d FROM refs "
+        "WHERE subreddit_from <> subreddit_to GROUP BY 1) i ON i.subreddit_to = c.name"
+    ),
     "reciprocal_refs": (
         "SELECT x.s AS a, x.t AS b, CAST(x.w AS BIGINT) AS a_to_b, CAST(y.w AS BIGINT) AS b_to_a "
         "FROM directed x JOIN directed y ON x.s = y.t AND x.t = y.s WHERE x.s < x.t"

@@ -129,3 +129,23 @@ def default_store(
     if params:
         key += "-" + "-".join(f"{k}{v}" for k, v in sorted(params.items()))
     return os.path.join(checkpoint_root(spark), "mentiongraph", job, key)
+
+
+class IterationStore:
+    """Per-round state of an iterative job, written to the checkpoint folder.
+
+    Each :meth:`save` writes a new Parquet table and reads it back, so every
+    round starts from stored files: the plan stays one scan deep, statistics
+    come from the files, and a lost executor costs at most one round.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        import uuid
+
+        self.spark = spark
+        self.root = os.path.join(checkpoint_root(spark), "mentiongraph", "iterations", job, uuid.uuid4().hex)
+        self.n = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        self.n += 1
+        return read_table(self.spark, write_table(df, self.root, f"step_{self.n:05d}"))

@@ -119,14 +119,10 @@ def test_pagerank(spark, graph):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-9)
 
 
-def test_louvain_local_moving_partition(graph):
+def test_louvain_finds_the_two_groups(graph):
     nodes, _, pairs = graph
-    got = {r.id: r.cluster for r in louvain(nodes, pairs, levels=1).collect()}
-    assert set(got) == set(NODES)
-    # Labels name a member of their own cluster (the smallest id).
-    for n, c in got.items():
-        assert got[c] == c and c <= n
-    assert got["h"] == "h"
+    got = {r.id: r.cluster for r in louvain(nodes, pairs).collect()}
+    assert got == {**{n: "a" for n in "abc"}, **{n: "d" for n in "defg"}, "h": "h"}
     assert _modularity(got) > _modularity({v: v for v in NODES})
 
 

@@ -71,7 +71,7 @@ def ingest_post_dumps(
     if not is_committed(spark, facts_path):
         decoded = decode_records(read_post_dumps(lines))
         write_table(
-            decoded.where(~F.col("blank") & F.col("reason").isNotNull()).select(
+            decoded.where(~F.col("blank") & ~F.col("valid")).select(
                 "path", "line_no", "value", "reason"
             ),
             store,

@@ -167,7 +167,7 @@ def rejected_records(lines: DataFrame) -> DataFrame:
     """Every non-blank line that does not decode: ``path, line_no, value, reason``."""
     return (
         decode_records(read_post_dumps(lines))
-        .where(~F.col("blank") & F.col("reason").isNotNull())
+        .where(~F.col("blank") & ~F.col("valid"))
         .select("path", "line_no", "value", "reason")
     )
 

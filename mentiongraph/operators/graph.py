@@ -5,9 +5,13 @@ is a node. The algorithms work on the undirected graph with summed weights
 and no self-loops (``undirected_weights``).
 
 Iterative algorithms keep one small row per node as state and join it with
-the edge table each round. State is checkpointed (reliably, to the session's
-checkpoint directory) every round, so plans stay short and a lost executor
-recomputes at most one round. Only scalars (a change count, a dangling mass)
+the edge table each round. Components and label propagation write their
+state every round as a Parquet table under the session's checkpoint
+directory and read it back, so plans stay one scan deep
+(``DataFrame.checkpoint`` keeps the origin plan for statistics, and in plans
+that read the state several times planning time then grows with the round
+count). PageRank checkpoints its state instead, which measured faster for its
+many short rounds. Either way a lost executor recomputes at most one round. Only scalars (a change count, a dangling mass)
 reach the driver, to decide when to stop.
 """
 
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentiongraph.functions.predicates import is_graph_node
+from mentiongraph.sources.tables import IterationStore
 
 
 def graph_nodes(communities: DataFrame) -> DataFrame:
@@ -79,8 +84,9 @@ def label_propagation(
     neighbours' current labels, ties to the smallest label; isolated nodes
     keep their id. Integer weights make the comparison exact.
     """
-    adj = _both_directions(pairs)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    store = IterationStore(pairs.sparkSession, "label_propagation")
+    adj = store.save(_both_directions(pairs))
+    labels = store.save(nodes.select("id", F.col("id").alias("label")))
     for _ in range(rounds):
         scores = (
             adj.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
@@ -91,10 +97,8 @@ def label_propagation(
         best = scores.groupBy(F.col("src").alias("id")).agg(
             F.min(F.struct((-F.col("score")).alias("s"), F.col("nl").alias("l"))).alias("m")
         )
-        labels = (
-            labels.join(best, "id", "left")
-            .select("id", F.coalesce(F.col("m.l"), F.col("label")).alias("label"))
-            .checkpoint()
+        labels = store.save(
+            labels.join(best, "id", "left").select("id", F.coalesce(F.col("m.l"), F.col("label")).alias("label"))
         )
     return labels.select("id", F.col("label").alias("cluster"))
 
@@ -106,22 +110,21 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 1
     rounds as the graph's diameter. Each round is one join and one grouped
     minimum with map-side partial aggregation, plus a scalar change count.
     """
-    adj = _both_directions(pairs).select("src", "dst")
-    labels = nodes.select("id", F.col("id").alias("comp")).checkpoint()
+    store = IterationStore(pairs.sparkSession, "components")
+    adj = store.save(_both_directions(pairs).select("src", "dst"))
+    labels = store.save(nodes.select("id", F.col("id").alias("comp")))
     for _ in range(max_rounds):
         nbr = (
             adj.join(labels.select(F.col("id").alias("dst"), F.col("comp").alias("nc")), "dst")
             .groupBy(F.col("src").alias("id"))
             .agg(F.min("nc").alias("nc"))
         )
-        new = (
-            labels.join(nbr, "id", "left")
-            .select(
+        new = store.save(
+            labels.join(nbr, "id", "left").select(
                 "id",
                 F.least("comp", F.coalesce("nc", "comp")).alias("comp"),
                 (F.coalesce(F.col("nc"), F.col("comp")) < F.col("comp")).alias("_changed"),
             )
-            .checkpoint()
         )
         changed = new.where("_changed").limit(1).count()
         labels = new.select("id", "comp")
@@ -158,11 +161,8 @@ def pagerank(
         .agg(F.sum("weight").alias("w"))
     )
     out = w.groupBy("source").agg(F.sum("w").alias("out"))
-    trans = (
-        w.join(out, "source")
-        .select("source", "target", (F.col("w") / F.col("out")).alias("p"))
-        .checkpoint()
-    )
+    # Many short rounds: checkpointing measured faster than written tables.
+    trans = w.join(out, "source").select("source", "target", (F.col("w") / F.col("out")).alias("p")).checkpoint()
     state = (
         ids.join(out.select(F.col("source").alias("id"), F.lit(False).alias("_has_out")), "id", "left")
         .select("id", F.col("_has_out").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))

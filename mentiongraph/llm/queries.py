@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentiongraph.llm import chat, decontamination, packing, tokens
+from mentiongraph.llm import chat, decontamination, packing, quality, tokens
 from mentiongraph.sources.tables import checkpoint_root, read_input
 
 SEQUENCE_TOKENS = 4096
@@ -48,3 +48,8 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Conversations as token sequences, read back and digested."""
     path = tokenizer_file("byte_bpe_50k.json")
     return chat.conversation_digests(chat.format_conversations(conversations, path), path)
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measures and verdict of the quality rules for each document."""
+    return quality.quality_report(read_input(spark, sf_dir, "documents"), read_input(spark, sf_dir, "labels"))

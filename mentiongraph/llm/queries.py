@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentiongraph.llm import chat, decontamination, packing, quality, tokens
+from mentiongraph.llm import chat, decontamination, packing, quality, repeats, tokens
 from mentiongraph.sources.tables import checkpoint_root, read_input
 
 SEQUENCE_TOKENS = 4096
@@ -53,3 +53,13 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for each document."""
     return quality.quality_report(read_input(spark, sf_dir, "documents"), read_input(spark, sf_dir, "labels"))
+
+
+def repeated_words_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without passages of 50 words that an earlier one holds."""
+    return repeats.repeats_report(read_input(spark, sf_dir, "documents"), "words")
+
+
+def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without passages of 50 bytes that an earlier one holds."""
+    return repeats.repeats_report(read_input(spark, sf_dir, "documents"), "bytes")

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentiongraph.llm import chat, decontamination, packing, quality, repeats, tokens
+from mentiongraph.llm import chat, decontamination, near_duplicates, packing, quality, repeats, tokens
 from mentiongraph.sources.tables import checkpoint_root, read_input
 
 SEQUENCE_TOKENS = 4096
@@ -63,3 +63,8 @@ def repeated_words_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without passages of 50 bytes that an earlier one holds."""
     return repeats.repeats_report(read_input(spark, sf_dir, "documents"), "bytes")
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(read_input(spark, sf_dir, "documents"))

@@ -103,7 +103,7 @@ def label_propagation(
     return labels.select("id", F.col("label").alias("cluster"))
 
 
-def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``id, component, size``: component = smallest id reachable.
 
     Minimum-label propagation until no label changes; it converges in as many
@@ -113,7 +113,7 @@ def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 1
     store = IterationStore(pairs.sparkSession, "components")
     adj = store.save(_both_directions(pairs).select("src", "dst"))
     labels = store.save(nodes.select("id", F.col("id").alias("comp")))
-    for _ in range(max_rounds):
+    while True:
         nbr = (
             adj.join(labels.select(F.col("id").alias("dst"), F.col("comp").alias("nc")), "dst")
             .groupBy(F.col("src").alias("id"))

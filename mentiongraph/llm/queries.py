@@ -13,7 +13,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentiongraph.llm import chat, decontamination, near_duplicates, packing, quality, repeats, tokens
+from mentiongraph.llm import (
+    chat,
+    decontamination,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    token_counts,
+    tokens,
+)
 from mentiongraph.sources.tables import checkpoint_root, read_input
 
 SEQUENCE_TOKENS = 4096
@@ -68,3 +78,16 @@ def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near-duplicate texts that each document belongs to."""
     return near_duplicates.near_duplicate_classes(read_input(spark, sf_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs = read_input(spark, sf_dir, "documents")
+    unseen = language.held_out(F.col("doc_id"))
+    network = language.fit(docs.where(~unseen).select("text", "lang"))
+    return language.identify(docs, network).select("doc_id", unseen.alias("held_out"), "lang_pred", "score")
+
+
+def line_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many tokens each line of each document takes."""
+    return token_counts.section_tokens(read_input(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))

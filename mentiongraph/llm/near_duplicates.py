@@ -151,10 +151,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         waiting = store.save(members.join(leaders.drop("last"), "band").where("doc > leader"))
         if waiting.isEmpty():
             break
-        own = known.join(first.select(F.col("doc").alias("doc_id"), "content"), "doc_id").where(F.unhex(F.md5("text")) == F.col("content"))
-        pairs = store.save(waiting.select("leader", "doc").distinct())
-        led = pairs.join(own.select(F.col("doc_id").alias("doc"), "text"), "doc")
-        both = led.join(own.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text")), "leader")
+        # Written first, so that few pairs are broadcast to the scan of the texts.
+        pairs = waiting.select("leader", "doc").distinct()
+        for side in ("leader", "doc"):
+            pairs = pairs.join(first.select(F.col("doc").alias(side), F.col("content").alias(f"{side}_content")), side)
+        both = store.save(pairs)
+        for side, text in (("doc", "text"), ("leader", "leader_text")):
+            own = known.select(F.col("doc_id").alias(side), F.col("text").alias(text))
+            both = both.join(own, side).where(F.unhex(F.md5(text)) == F.col(f"{side}_content"))
         near = store.save(both.select("leader", "doc", "text", "leader_text").mapInArrow(_verify, "leader bigint, doc bigint"))
         links = near if links is None else links.union(near)
         members = store.save(waiting.join(near, ["leader", "doc"], "left_anti").select("band", "doc"))

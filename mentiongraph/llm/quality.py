@@ -46,9 +46,16 @@ def _repeated_words(words: Column) -> Column:
 
     phrases = F.transform(
         F.sequence(F.lit(0), F.size(words) - PHRASE),
-        lambda i: F.struct(F.xxhash64(*(F.get(words, i + k) for k in range(PHRASE))).alias("h"), i.alias("i")),
+        lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(PHRASE))),
     )
-    count = _let(F.sort_array(phrases), lambda seen: _let(repeated(seen), covered))
+
+    def count_in(hashes: Column) -> Column:
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        count = _let(placed, lambda seen: _let(repeated(seen), covered))
+        # Most texts repeat no phrase and need no sorting.
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), count).otherwise(F.lit(0).cast("bigint"))
+
+    count = _let(phrases, count_in)
     return F.when(F.size(words) > PHRASE, count).otherwise(F.lit(0).cast("bigint"))
 
 

@@ -34,9 +34,8 @@ WIKI_MENTION_LOOKAROUND = (
 # Post grammar: r/ or u/ mentions between Unicode word boundaries, whole match.
 POST_MENTION = f"(?U)\\b[ru]/[{NAME_CHARS}]{{1,20}}\\b"
 
-# A dictionary name is valid when everything after its two-character prefix
-# stays inside the mention alphabet.
-VALID_NAME_TAIL = f"^[{NAME_CHARS}]*$"
+# After its two-character prefix, a dictionary name holds none of these.
+INVALID_NAME_CHAR = f"[^{NAME_CHARS}]"
 
 
 def _col(c: Column | str) -> Column:
@@ -77,4 +76,4 @@ def normalize_target(name: Column | str) -> Column:
 def has_invalid_tail(name: Column | str) -> Column:
     """True when a character after the two-character prefix is outside the
     mention alphabet."""
-    return ~F.substring(_col(name), 3, 1 << 30).rlike(VALID_NAME_TAIL)
+    return F.substring(_col(name), 3, 1 << 30).rlike(INVALID_NAME_CHAR)

@@ -55,8 +55,13 @@ def decode_records(lines: DataFrame) -> DataFrame:
     author, text, blank, valid, reason``; ``text`` is ``body`` for comments and
     ``selftext`` for submissions.
     """
-    keys = F.json_object_keys("value")
-    rec = F.from_json("value", _RECORD_SCHEMA)
+    # The JSON functions ignore what follows the first value. Inside an array and
+    # inside an object, a line that is one value must count as one.
+    single = (F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(F.concat(F.lit('{"r":'), "value", F.lit("}")))) == 1
+    )
+    keys = F.when(single, F.json_object_keys("value"))
+    rec = F.from_json("value", _RECORD_SCHEMA, {"allowSingleQuotes": "false"})
     # Parse once per line. The parsed values come out of a one-row
     # ``inline`` (a generator), so filters on validity cannot be pushed below
     # it and inline the JSON parsing into every condition that reads it.

@@ -24,6 +24,11 @@ INPUT_TABLES = (
 )
 
 
+# Part of every store's name. Raise it when a job's results change, so that
+# tables written by older code are not read as current ones.
+STORE_VERSION = 2
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw input table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -125,7 +130,7 @@ def default_store(
     spark: SparkSession, folder: str, job: str, names: tuple[str, ...], **params
 ) -> str:
     """Store folder for ``job`` over the inputs in ``folder``."""
-    key = input_fingerprint(spark, folder, names)
+    key = f"v{STORE_VERSION}-{input_fingerprint(spark, folder, names)}"
     if params:
         key += "-" + "-".join(f"{k}{v}" for k, v in sorted(params.items()))
     return os.path.join(checkpoint_root(spark), "mentiongraph", job, key)

@@ -155,10 +155,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         pairs = waiting.select("leader", "doc").distinct()
         for side in ("leader", "doc"):
             pairs = pairs.join(first.select(F.col("doc").alias(side), F.col("content").alias(f"{side}_content")), side)
-        both = store.save(pairs)
+        both = written = store.save(pairs)
         for side, text in (("doc", "text"), ("leader", "leader_text")):
             own = known.select(F.col("doc_id").alias(side), F.col("text").alias(text))
-            both = both.join(own, side).where(F.unhex(F.md5(text)) == F.col(f"{side}_content"))
+            asked = written.select(side, f"{side}_content").distinct()
+            own = own.join(asked, side).where(F.unhex(F.md5(text)) == F.col(f"{side}_content"))
+            both = both.join(own.select(side, text), side)
         near = store.save(both.select("leader", "doc", "text", "leader_text").mapInArrow(_verify, "leader bigint, doc bigint"))
         links = near if links is None else links.union(near)
         members = store.save(waiting.join(near, ["leader", "doc"], "left_anti").select("band", "doc"))

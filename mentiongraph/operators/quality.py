@@ -29,15 +29,18 @@ def table_violations(
     partial aggregation, so a key repeated a million times stays one row per
     task before the exchange.
     """
-    kv = _key_value(keys)
+    parts = [f"_key{i}" for i in range(len(keys))]
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
     too_long = F.lit(False)
     for c, limit in limits.items():
         too_long = too_long | F.coalesce(F.length(c) > limit, F.lit(False))
-    tagged = df.select(kv.alias("key_value"), null_key.alias("_null"), too_long.alias("_long"))
-    counts = tagged.groupBy("key_value").agg(
+    tagged = df.select(
+        *[F.col(k).alias(part) for k, part in zip(keys, parts)], null_key.alias("_null"), too_long.alias("_long")
+    )
+    # Grouped by the key's own columns: different keys may join to one text.
+    counts = tagged.groupBy(*parts).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if("_null").alias("_nulls"),
         F.count_if("_long").alias("_longs"),
@@ -48,7 +51,7 @@ def table_violations(
         F.when(F.col("_longs") > 0, F.struct(F.lit("too_long").alias("rule"), F.col("_longs").alias("n"))),
     )
     return (
-        counts.select("key_value", F.explode(rules).alias("v"))
+        counts.select(_key_value(parts).alias("key_value"), F.explode(rules).alias("v"))
         .where(F.col("v").isNotNull())
         .select(
             F.lit(table).alias("table_name"),

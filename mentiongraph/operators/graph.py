@@ -140,7 +140,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 500,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling redistribution.
 
@@ -169,7 +168,7 @@ def pagerank(
         .checkpoint()
     )
     dangling = state.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
-    for _ in range(max_iter):
+    while True:
         contrib = (
             trans.join(state.select(F.col("id").alias("source"), "rank"), "source")
             .groupBy(F.col("target").alias("id"))

@@ -8,8 +8,9 @@ by any number of tasks.
 
 The file list is a DataFrame, range-partitioned so files spread over tasks.
 ``mapInPandas`` streams each file through a decoder in fixed-size chunks and
-emits Arrow batches of at most ``batch_lines`` lines, so memory per task is
-bounded by the decoder window plus one batch, never by the file size. Files
+emits batches of at most ``batch_lines`` lines and about ``batch_chars``
+characters, so memory per task is bounded by the decoder window, one batch and
+one line, never by the file size. Files
 are opened through ``pyarrow.fs``, which reads local, HDFS and object-store
 paths alike.
 """
@@ -21,7 +22,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mentiongraph.sources.dumps import COMMENTS, SUBMISSIONS
 from mentiongraph.sources.tables import read_table, write_table
@@ -35,7 +35,8 @@ def list_dump_files(spark: SparkSession, root: str) -> DataFrame:
     """Files directly under ``comments/`` and ``submissions/`` of ``root``.
 
     ``path`` is relative to ``root``; ``uri`` is the full location. Listing
-    is metadata only, done through the Hadoop file system of the session.
+    is metadata only, done through the Hadoop file system of the session. A
+    missing folder is an error, as it would otherwise look like empty dumps.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -44,7 +45,7 @@ def list_dump_files(spark: SparkSession, root: str) -> DataFrame:
         hpath = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{folder}")
         fs = hpath.getFileSystem(conf)
         if not fs.exists(hpath):
-            continue
+            raise FileNotFoundError(f"no dump folder {hpath.toString()}")
         for status in fs.listStatus(hpath):
             if status.isFile():
                 rows.append((folder + status.getPath().getName(), status.getPath().toString()))
@@ -59,7 +60,9 @@ def _open(uri: str):
     return filesystem.open_input_stream(where, compression=None)
 
 
-def decode_dump_files(files: Iterator[pd.DataFrame], batch_lines: int = 65536) -> Iterator[pd.DataFrame]:
+def decode_dump_files(
+    files: Iterator[pd.DataFrame], batch_lines: int = 65536, batch_chars: int = 16 << 20
+) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: (path, uri) rows to landed line rows."""
     import zstandard
 
@@ -72,13 +75,14 @@ def decode_dump_files(files: Iterator[pd.DataFrame], batch_lines: int = 65536) -
                 # the value, so values are byte-exact.
                 text = io.TextIOWrapper(io.BufferedReader(reader, 1 << 20), encoding="utf-8", newline="\n")
                 values: list[str] = []
-                first = 1
+                first, size = 1, 0
                 for line in text:
                     values.append(line[:-1] if line.endswith("\n") else line)
-                    if len(values) == batch_lines:
+                    size += len(line)
+                    if len(values) == batch_lines or size >= batch_chars:
                         yield _batch(path, first, is_submission, values)
                         first += len(values)
-                        values = []
+                        values, size = [], 0
                 if values:
                     yield _batch(path, first, is_submission, values)
 
@@ -98,17 +102,10 @@ def _batch(path: str, first: int, is_submission: bool, values: list[str]) -> pd.
 def land_zstd_dumps(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Decode every dump file under ``root`` and write the line table ``out``.
 
-    One task per file at most: the listing is repartitioned to as many
-    partitions as files (capped at the default parallelism times four, so a
-    huge listing still gets several files per task).
+    The listing is dealt to as many partitions as there are files, so that
+    every file gets its own task.
     """
     files = list_dump_files(spark, root)
-    n = max(1, min(files.count(), spark.sparkContext.defaultParallelism * 4))
-    landed = files.repartition(n, "path").mapInPandas(decode_dump_files, LANDED_SCHEMA)
+    landed = files.repartitionByRange(max(1, files.count()), "path").mapInPandas(decode_dump_files, LANDED_SCHEMA)
     write_table(landed, out)
     return read_table(spark, out)
-
-
-def landed_dump_lines(landed: DataFrame) -> DataFrame:
-    """The landed table as a plain ``path, line_no, value`` line table."""
-    return landed.select("path", "line_no", F.col("value"))

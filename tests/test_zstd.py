@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 import zstandard
 
 from mentiongraph.sources.zstd_dumps import land_zstd_dumps
@@ -48,3 +49,9 @@ def test_land_zstd_dumps(spark, scratch_dir):
         for i, v in enumerate(values)
     }
     assert got == want
+
+
+def test_a_missing_dump_folder_is_an_error(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/dumps/comments")
+    with pytest.raises(FileNotFoundError):
+        land_zstd_dumps(spark, f"{scratch_dir}/dumps", f"{scratch_dir}/landed")

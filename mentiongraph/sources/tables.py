@@ -26,7 +26,7 @@ INPUT_TABLES = (
 
 # Part of every store's name. Raise it when a job's results change, so that
 # tables written by older code are not read as current ones.
-STORE_VERSION = 2
+STORE_VERSION = 3
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,7 +109,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def input_fingerprint(spark: SparkSession, folder: str, names: tuple[str, ...]) -> str:
-    """Short digest of the input tables' locations, sizes and modification times.
+    """Short digest of the names, sizes and modification times of the inputs' files.
 
     Jobs key their store folder by it, so reruns over the same inputs resume
     or reuse finished work, and changed inputs never see stale tables.
@@ -120,9 +120,11 @@ def input_fingerprint(spark: SparkSession, folder: str, names: tuple[str, ...])
         fs, hpath = _fs_path(spark, path)
         h.update(path.encode())
         if fs.exists(hpath):
-            summary = fs.getContentSummary(hpath)
-            status = fs.getFileStatus(hpath)
-            h.update(f"{summary.getLength()}:{status.getModificationTime()}".encode())
+            files, found = fs.listFiles(hpath, True), []
+            while files.hasNext():
+                file = files.next()
+                found.append(f"{file.getPath().toString()}:{file.getLen()}:{file.getModificationTime()}")
+            h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 

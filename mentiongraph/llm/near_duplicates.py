@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentiongraph.llm.texts import WHITE_SPACE, Words, byte_class, mix, slices, text_bytes
@@ -110,18 +110,36 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
     return both / either if either else 0.0
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(iter([whole]), "text", 2 << 20):
-            # Many pairs share their leader, whose text is then split once.
-            leaders = batch.column("leader_text").dictionary_encode()
+            # Many pairs share a text, which is then split once.
             sides = []
-            for texts in (leaders.dictionary, batch.column("text")):
-                doc, shingle, count = shingles(texts)
-                edge = np.searchsorted(doc, np.arange(len(texts) + 1))
-                sides.append([(shingle[a:b], count[a:b]) for a, b in zip(edge[:-1], edge[1:])])
-            near = [overlap(sides[0][k], own) >= SIMILARITY for k, own in zip(leaders.indices.to_pylist(), sides[1])]
-            yield batch.select(["leader", "doc"]).filter(pa.array(near, pa.bool_()))
+            for name in ("text", "other_text"):
+                texts = batch.column(name).dictionary_encode()
+                doc, shingle, count = shingles(texts.dictionary)
+                edge = np.searchsorted(doc, np.arange(len(texts.dictionary) + 1))
+                bags = [(shingle[a:b], count[a:b]) for a, b in zip(edge[:-1], edge[1:])]
+                sides.append([bags[k] for k in texts.indices.to_pylist()])
+            found = pa.array([overlap(a, b) for a, b in zip(*sides)], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("other"), found], ["doc", "other", "similarity"])
+
+
+def _similarities(pairs: DataFrame, known: DataFrame, first: DataFrame, store: IterationStore) -> DataFrame:
+    """``doc, other, low, high``: the similarity of each pair. The two differ
+    only if an id has several texts."""
+    sides = ("doc", "text"), ("other", "other_text")
+    for side, _ in sides:
+        pairs = pairs.join(first.select(F.col("doc").alias(side), F.col("content").alias(f"{side}_content")), side)
+    # Written first, so that few pairs are broadcast to the scan of the texts.
+    both = written = store.save(pairs)
+    for side, text in sides[::-1]:
+        own = known.select(F.col("doc_id").alias(side), F.col("text").alias(text))
+        asked = written.select(side, f"{side}_content").distinct()
+        own = own.join(asked, side).where(F.unhex(F.md5(text)) == F.col(f"{side}_content"))
+        both = both.join(own.select(side, text, f"{side}_content"), [side, f"{side}_content"])
+    found = both.select("doc", "other", "text", "other_text").mapInArrow(_compare, "doc bigint, other bigint, similarity double")
+    return store.save(found.groupBy("doc", "other").agg(F.min("similarity").alias("low"), F.max("similarity").alias("high")))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -132,9 +150,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     has a null class). Rows of equal id with different texts may show in
     several classes. Other columns are ignored.
 
-    In each band the least document leads: all others are compared with it,
-    and those unlike it go on among themselves under the next leader until
-    none are left. A group of n copies thus costs n comparisons, not n * n.
+    In each band some documents, the pivots, are compared with all others that
+    are not yet of their class, and then leave the band. This goes on until the
+    rest of the band is one class, so no two documents of a band stay apart
+    without a comparison. The first pivot is the least document; then come those
+    with most links, as an original links its copies even if these are unlike
+    each other. A group of n copies thus costs some n comparisons, not n * n.
+    Each time there are twice as many pivots, so the number of turns grows with
+    the logarithm of the band.
     """
     store = IterationStore(docs.sparkSession, "near_duplicates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
@@ -144,32 +167,54 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     )
     some = sketches.where(F.size("bands") > 0)
     first = store.save(some.groupBy("content").agg(F.min("doc_id").alias("doc"), F.min("bands").alias("bands")))
-    members = first.select(F.explode("bands").alias("band"), "doc")
-    links = None
+    # low, high: how similar a document is to the first pivot of the band.
+    unknown = F.lit(None).cast("double")
+    members = first.select(F.explode("bands").alias("band"), "doc").distinct().select("*", unknown.alias("low"), unknown.alias("high"))
+    groups = degrees = links = met = None
+    pivots_per_band = 1
     while True:
-        leaders = members.groupBy("band").agg(F.min("doc").alias("leader"), F.max("doc").alias("last")).where("leader < last")
-        waiting = store.save(members.join(leaders.drop("last"), "band").where("doc > leader"))
-        if waiting.isEmpty():
+        if groups is None:
+            members = members.select("*", F.col("doc").alias("class"), F.lit(0).alias("degree"))
+        else:
+            members = members.join(groups, "doc", "left").join(degrees, "doc", "left")
+            members = members.select("band", "doc", "low", "high", F.coalesce("component", "doc").alias("class"), F.coalesce("n", F.lit(0)).alias("degree"))
+        mixed = members.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("last")).where("least < last")
+        members = store.save(members.join(mixed.select("band"), "band"))
+        if members.isEmpty():
             break
-        # Written first, so that few pairs are broadcast to the scan of the texts.
-        pairs = waiting.select("leader", "doc").distinct()
-        for side in ("leader", "doc"):
-            pairs = pairs.join(first.select(F.col("doc").alias(side), F.col("content").alias(f"{side}_content")), side)
-        both = written = store.save(pairs)
-        for side, text in (("doc", "text"), ("leader", "leader_text")):
-            own = known.select(F.col("doc_id").alias(side), F.col("text").alias(text))
-            asked = written.select(side, f"{side}_content").distinct()
-            own = own.join(asked, side).where(F.unhex(F.md5(text)) == F.col(f"{side}_content"))
-            both = both.join(own.select(side, text), side)
-        near = store.save(both.select("leader", "doc", "text", "leader_text").mapInArrow(_verify, "leader bigint, doc bigint"))
-        links = near if links is None else links.union(near)
-        members = store.save(waiting.join(near, ["leader", "doc"], "left_anti").select("band", "doc"))
+        order = Window.partitionBy("band").orderBy(F.desc("degree"), F.desc("high"), "doc")
+        pivots = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots_per_band)
+        pivots = store.save(pivots.select("band", *(F.col(c).alias(f"pivot_{c}") for c in ("doc", "class", "low", "high"))))
+        # 1 - similarity is a metric: two documents whose similarities to a
+        # third differ by more than 1 - SIMILARITY cannot be linked.
+        apart = F.greatest(F.col("low") - F.col("pivot_high"), F.col("pivot_low") - F.col("high")) > 1 - SIMILARITY + 1e-9
+        pairs = (
+            members.join(pivots, "band")
+            .where((F.col("class") != F.col("pivot_class")) & ~F.coalesce(apart, F.lit(False)))
+            .select(F.least("doc", "pivot_doc").alias("doc"), F.greatest("doc", "pivot_doc").alias("other"))
+            .distinct()
+        )
+        if met is not None:
+            pairs = pairs.join(met, ["doc", "other"], "left_anti")
+        similar = _similarities(pairs, known, first, store)
+        rest = members.join(pivots.select("band", F.col("pivot_doc").alias("doc")), ["band", "doc"], "left_anti")
+        if met is None:
+            leaders = pivots.select("band", F.col("pivot_doc").alias("leader"))
+            seen = similar.select(F.col("doc").alias("leader"), F.col("other").alias("doc"), "low", "high")
+            rest = rest.drop("low", "high").join(leaders, "band").join(seen, ["leader", "doc"])
+        members = rest.select("band", "doc", "low", "high")
+        met = similar.select("doc", "other") if met is None else met.union(similar.select("doc", "other"))
+        near = similar.where(F.col("high") >= SIMILARITY).select("doc", "other")
+        if not near.isEmpty():
+            links = near if links is None else links.union(near)
+            degrees = store.save(links.select(F.explode(F.array("doc", "other")).alias("doc")).groupBy("doc").agg(F.count(F.lit(1)).alias("n")))
+            groups = connected_components(
+                degrees.select(F.col("doc").alias("id")), links.select(F.col("doc").alias("a"), F.col("other").alias("b"), F.lit(1).alias("weight"))
+            )
+            groups = store.save(groups.select(F.col("id").alias("doc"), "component"))
+        pivots_per_band *= 2
     classes = first.select("content", "doc")
-    if links is not None:
-        links = store.save(links.distinct())
-        nodes = links.select(F.explode(F.array("leader", "doc")).alias("id")).distinct()
-        groups = connected_components(nodes, links.select(F.col("leader").alias("a"), F.col("doc").alias("b"), F.lit(1).alias("weight")))
-        groups = store.save(groups.select(F.col("id").alias("doc"), "component"))
+    if groups is not None:
         classes = classes.join(groups, "doc", "left").select("content", F.coalesce("component", "doc").alias("doc"))
     found = some.select("doc_id", "content").join(store.save(classes.select("content", F.col("doc").alias("class_id"))), "content")
     alone = sketches.where(F.size("bands") == 0).select("doc_id", F.col("doc_id").alias("class_id"))

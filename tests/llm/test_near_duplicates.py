@@ -51,6 +51,21 @@ def test_odd_texts(spark):
     assert near.near_duplicate_classes(df.limit(0)).count() == 0
 
 
+def test_an_original_links_its_edits_wherever_its_id_lies(spark):
+    # Made-up texts: each edit is near to the original, but not to other edits.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(40):
+        words = [f"w{k}" for k in range(400)]
+        if i != 20:
+            for at in rng.choice(49, 8, replace=False) * 8 + rng.integers(5):
+                words[at] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    assert {c for _, c in _brute(rows)} == {0} and len({c for _, c in _brute(rows[:20])}) > 10
+    got = near.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(i, 0) for i in range(40)]
+
+
 @pytest.mark.parametrize("shared", [0.5, 0.8])
 def test_signatures_estimate_weighted_similarity(shared):
     rng = np.random.default_rng(1)

@@ -2,9 +2,10 @@
 
 Fixed base rules reject very short and very repetitive texts. Three more rules
 reject texts whose share of symbols, repeated lines or repeated phrases is over
-a cutoff. Each stratum (language) has its own cutoffs, taken from labelled
-documents: a cutoff may be used only if an exact binomial test shows that it
-rejects at most ``RISK`` of the good documents. All work is native SQL.
+a cutoff. The cutoffs are put in force one by one in a fixed order, and each
+stratum (language) goes as far as labelled documents allow: an exact binomial
+test must show that all cutoffs in force together reject at most ``RISK`` of the
+good documents. All work is native SQL.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from mentiongraph.sources.tables import IterationStore
 WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 PHRASE = 5
-RISK = 0.01
+RISK = 0.02  # with four languages, 217 good labelled documents of one can prove it
 CONFIDENCE = 0.95
-# Cutoffs from loose to strict; a cutoff is tested only if all looser ones passed.
+# From loose to strict. Steps go through all cutoffs of the first rule, then of
+# the next. Symbols come first, as good texts have few of them.
 CUTOFFS = [round(0.5 * 0.8**k, 6) for k in range(24)]
 RULES = {"symbols": ("n_symbols", "word_chars"), "lines": ("n_dup_lines", "n_words"), "phrases": ("n_repeat_words", "n_words")}
 
@@ -106,46 +108,46 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k < n * p, F.exp(top) * total).otherwise(1.0)
 
 
-def fit_cutoffs(measured: DataFrame, labels: DataFrame, column: str, stratum: str = "lang") -> DataFrame:
-    """``stratum, rule, cutoff`` for the rules that are safe and of use.
+def first_step(m: Column) -> Column:
+    """The first step whose cutoff the measured text is over; null if there is none."""
+    steps = []
+    for at, (part, whole) in enumerate(RULES.values()):
+        over = sum((m[part] > c * m[whole]).cast("int") for c in CUTOFFS)
+        steps.append(F.when(over > 0, (at + 1) * len(CUTOFFS) - over))
+    return F.least(*steps)
+
+
+def fit_steps(measured: DataFrame, labels: DataFrame, column: str, stratum: str = "lang") -> DataFrame:
+    """``stratum, last_step`` for the strata where some step is safe and of use.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, null unknown).
-    Tests are corrected for the number of strata and rules. Among the safe
-    cutoffs the one is taken that rejects most bad documents, less ten for
-    each good one; without a gain the stratum goes without that rule.
+    A step is tested only if all before it passed, so that only the number of
+    strata needs a correction. Among the safe steps the one is taken that rejects
+    most bad documents, less ten for each good one.
     """
-    m = F.col(column)
-    # How many cutoffs a text is over; it is rejected by these and no others.
-    over = [
-        F.struct(F.lit(rule).alias("rule"), sum((m[part] > c * m[whole]).cast("int") for c in CUTOFFS).alias("level"))
-        for rule, (part, whole) in RULES.items()
-    ]
-    known = measured.where(~m["base_failed"]).select("doc_id", F.coalesce(stratum, F.lit("")).alias("stratum"), F.array(*over).alias("levels"))
+    known = measured.where(~F.col(column)["base_failed"]).select(
+        "doc_id", F.coalesce(stratum, F.lit("")).alias("stratum"), first_step(F.col(column)).alias("step")
+    )
     counts = (
         known.join(labels.where("quality IS NOT NULL").select("doc_id", "quality").distinct(), "doc_id")
-        .select("stratum", "quality", F.inline("levels"))
-        .groupBy("stratum", "rule", "level")
+        .groupBy("stratum", "step")
         .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
     )
-    # From here on: at most one row for each stratum, rule and cutoff.
-    sums = [F.sum(F.when(F.col("level") > k, F.col("good")).otherwise(0)).alias(f"g{k}") for k in range(len(CUTOFFS))]
-    bads = [F.sum(F.when(F.col("level") > k, F.col("bad")).otherwise(0)).alias(f"b{k}") for k in range(len(CUTOFFS))]
-    per_rule = counts.groupBy("stratum", "rule").agg(F.sum("good").alias("n"), *sums, *bads)
-    rows = per_rule.select(
-        "stratum", "rule", "n",
-        F.inline(F.array(*(F.struct(F.lit(k).alias("k"), F.lit(c).alias("cutoff"), F.col(f"g{k}").alias("good"), F.col(f"b{k}").alias("bad")) for k, c in enumerate(CUTOFFS)))),
+    # From here on: at most one row for each stratum and step.
+    whole = Window.partitionBy("stratum")
+    so_far = whole.orderBy(F.asc_nulls_last("step")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = counts.select(
+        "stratum", "step", F.sum("good").over(whole).alias("n"), F.sum("good").over(so_far).alias("good"), F.sum("bad").over(so_far).alias("bad")
     )
     strata = F.size(F.collect_set("stratum").over(Window.partitionBy(F.lit(0))))
-    level = (1 - CONFIDENCE) / (strata * len(RULES))
-    safe = binomial_tail(F.col("good"), F.col("n"), RISK / len(RULES)) <= level
-    looser = Window.partitionBy("stratum", "rule").orderBy("k")
+    safe = binomial_tail(F.col("good"), F.col("n"), RISK) <= (1 - CONFIDENCE) / strata
     gain = F.col("bad") - 10 * F.col("good")
     return (
         rows.withColumn("safe", safe)
-        .withColumn("safe", F.min("safe").over(looser))
-        .where(F.col("safe") & (gain > 0))
-        .groupBy("stratum", "rule")
-        .agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff"))
+        .withColumn("safe", F.min("safe").over(so_far))
+        .where(F.col("step").isNotNull() & F.col("safe") & (gain > 0))
+        .groupBy("stratum")
+        .agg(F.max_by("step", F.struct(gain, -F.col("step"))).alias("last_step"))
     )
 
 
@@ -161,17 +163,14 @@ def judge(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> tuple[D
     column = unused_name(docs, "measures")
     measured = docs.withColumn(column, measures(F.col("text")))
     measured = store.save(measured if keep_text else measured.drop("text"))
-    cutoffs = fit_cutoffs(measured, labels, column)
-    chosen = unused_name(measured, "cutoffs")
+    last = unused_name(measured, "last_step")
     key = unused_name(measured, "stratum_key")
-    table = store.save(cutoffs.groupBy(F.col("stratum").alias(key)).agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias(chosen)))
+    table = store.save(fit_steps(measured, labels, column).select(F.col("stratum").alias(key), F.col("last_step").alias(last)))
     m = F.col(column)
-    rejected = m["base_failed"]
-    for rule, (part, whole) in RULES.items():
-        rejected |= F.coalesce(m[part] > F.col(chosen)[rule] * m[whole], F.lit(False))
+    rejected = m["base_failed"] | F.coalesce(first_step(m) <= F.col(last), F.lit(False))
     kept = unused_name(measured, "kept")
     joined = measured.join(table, F.coalesce(measured["lang"], F.lit("")) == table[key], "left")
-    return joined.withColumn(kept, ~rejected).drop(key, chosen), column, kept
+    return joined.withColumn(kept, ~rejected).drop(key, last), column, kept
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

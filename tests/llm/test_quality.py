@@ -64,3 +64,16 @@ def test_junk_goes_and_good_texts_stay(spark):
     assert kept.count() == 5000 and kept.where("doc_id % 6 = 0").count() == 0
     assert quality.keep_good(docs, labels.limit(0)).count() == 6000
     assert quality.keep_good(docs.limit(0), labels).count() == 0
+
+
+def test_a_language_with_few_labels_loses_its_junk(spark):
+    # Made-up texts; in the junk 1 character in 7 is a symbol.
+    good = " ".join(f"word{i}" for i in range(10, 40))
+    junk = " ".join(f"word{i}%" for i in range(10, 40))
+    docs = spark.range(4 * 330).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 330 < 30, junk).otherwise(good).alias("text"),
+        F.concat(F.lit("l"), (F.col("id") / 330).cast("int")).alias("lang"),
+    )
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 330 < 30, 0).otherwise(1).alias("quality"))
+    kept = quality.keep_good(docs, labels)
+    assert kept.count() == 1200 and kept.where("doc_id % 330 < 30").count() == 0

@@ -3,8 +3,8 @@
 Texts are cut into windows of ``WINDOW`` bytes. Filters of several widths slide
 over each window, the greatest response of each filter is kept, and a softmax
 layer turns these into a probability for each language. A document's answer
-is the mean over all its windows. The network is trained in numpy on a sample of
-labelled texts whose size is bounded, whatever the size of the corpus.
+is the mean over all its windows. The network is trained in numpy on an equal
+number of distinct texts of each language, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentiongraph.llm.texts import ragged, slices, text_bytes
@@ -21,7 +21,7 @@ from mentiongraph.llm.texts import ragged, slices, text_bytes
 WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-SAMPLE_TEXTS = 4000
+LANGUAGE_TEXTS = 1000  # of each language, or all that it has
 SAMPLE_CHARS = 1500
 STEPS = 1500
 BATCH = 64
@@ -98,15 +98,21 @@ class ByteNetwork:
 
 
 def fit(labelled: DataFrame) -> ByteNetwork | None:
-    """Train on ``text, lang`` rows: stretches of ``SAMPLE_CHARS`` characters
-    from anywhere in ``SAMPLE_TEXTS`` texts. None if no row has both."""
+    """Train on ``text, lang`` rows: stretches of ``SAMPLE_CHARS`` characters from
+    anywhere in ``LANGUAGE_TEXTS`` distinct texts of each language. None if no
+    row has both."""
     order = F.xxhash64("text")
     at = F.pmod(order, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("lang", "text", order.alias("order"))
+    # Only hashes are dealt out to find the distinct texts.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    chosen = known.select("lang", "order").distinct().withColumn("place", place).where(F.col("place") <= LANGUAGE_TEXTS)
     rows = (
-        labelled.where("text IS NOT NULL AND lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-        .select("lang", F.substr("text", at, F.lit(SAMPLE_CHARS)).alias("text"), order.alias("order"))
+        known.join(F.broadcast(chosen.select("lang", "order")), ["lang", "order"], "left_semi")
+        .select("lang", "order", F.substr("text", at, F.lit(SAMPLE_CHARS)).alias("text"))
+        .groupBy("lang", "order")
+        .agg(F.min("text").alias("text"))
         .orderBy("order", "lang")
-        .limit(SAMPLE_TEXTS)
         .collect()
     )
     if not rows:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mentiongraph.llm import language, queries, token_counts
@@ -30,6 +31,17 @@ def test_texts_without_letters_are_unknown(spark):
     assert language.fit(df.selectExpr("text", "CAST(NULL AS STRING) AS lang")) is None
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts: one of 40,001 is in the rare language, half are copies.
+    n = F.col("id")
+    text = F.when(n == 0, "zq xq").when(n % 2 == 0, "the same words").otherwise(F.concat(F.lit("some words "), n))
+    docs = spark.range(40001).select(text.alias("text"), F.when(n == 0, "rare").otherwise("common").alias("lang"))
+    network = language.fit(docs)
+    assert network.languages == ["common", "rare"]
+    unseen = spark.createDataFrame([(1, "zq xq zq"), (2, "some words 7 more")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(unseen, network).collect()} == {1: "rare", 2: "common"}
+
+
 def test_section_counts_add_up(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [None, "", "one two\n\n  three é😀\n", "\n \n x", "a" * 5000]

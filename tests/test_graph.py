@@ -126,6 +126,24 @@ def test_louvain_finds_the_two_groups(graph):
     assert _modularity(got) > _modularity({v: v for v in NODES})
 
 
+def test_louvain_ends_where_no_move_raises_modularity(spark):
+    # A ring of 12 nodes needs many moves and several levels.
+    n = 12
+    edges = [(f"n{i:02}", f"n{(i + 1) % n:02}", 1) for i in range(n)]
+    pairs = spark.createDataFrame([(min(a, b), max(a, b), w) for a, b, w in edges], "a string, b string, weight long")
+    nodes = spark.createDataFrame([(f"n{i:02}",) for i in range(n)], "id string")
+    got = {r.id: r.cluster for r in louvain(nodes, pairs).collect()}
+
+    def quality(clusters):
+        sizes = collections.Counter(clusters.values())
+        return 2 * n * sum(clusters[a] == clusters[b] for a, b, _ in edges) * 2 - sum((2 * k) ** 2 for k in sizes.values())
+
+    best = quality(got)
+    for one in set(got.values()):
+        for other in set(got.values()) - {one}:
+            assert quality({i: one if c == other else c for i, c in got.items()}) <= best
+
+
 def test_cluster_shares(spark):
     clusters = spark.createDataFrame(
         [(str(i), "x" if i < 2 else ("y" if i < 3 else str(i))) for i in range(6)], "id string, cluster string"

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from mentiongraph.llm import (
     chat,
     decontamination,
+    exact_duplicates,
+    filter_audit,
     language,
     near_duplicates,
     packing,
     quality,
     repeats,
+    resampling,
     token_counts,
     tokens,
 )
@@ -91,3 +94,20 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many tokens each line of each document takes."""
     return token_counts.section_tokens(read_input(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five filters remove, keep and lose in each order, by language."""
+    return filter_audit.filter_audit(read_input(spark, sf_dir, "documents"), read_input(spark, sf_dir, "labels"))
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    return resampling.resample(read_input(spark, sf_dir, "documents"), read_input(spark, sf_dir, "benchmark"))
+
+
+def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The document that stands for each one with the same text."""
+    docs = read_input(spark, sf_dir, "documents")
+    docs = docs.withColumn("text_sha256", F.sha2(exact_duplicates.without_space("text"), 256))
+    return exact_duplicates.duplicate_groups(docs, "text_sha256")

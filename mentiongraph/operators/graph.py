@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentiongraph.functions.predicates import is_graph_node
+from mentiongraph.operators.skew import join_groups
 from mentiongraph.sources.tables import IterationStore
 
 
@@ -103,35 +104,49 @@ def label_propagation(
     return labels.select("id", F.col("label").alias("cluster"))
 
 
+def _lower_ends(edges: DataFrame) -> DataFrame:
+    """``(hi, lo)`` for each pair of different nodes, once."""
+    return edges.where(F.col("hi") != F.col("lo")).distinct()
+
+
+def _digest(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first())
+
+
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """``id, component`` for each node ``a`` or ``b`` that isn't the smallest of its component.
+
+    Each round hangs nodes closer to the smallest id they know of: first every
+    node's larger neighbours move to its smallest neighbour, then its smaller
+    ones do. Paths contract, so a chain takes a number of rounds that grows with
+    the logarithm of its length, and there are never more edges than nodes and
+    first edges together. In the end each edge leads to the smallest id.
+    """
+    store = IterationStore(pairs.sparkSession, "components")
+    edges = store.save(_lower_ends(pairs.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))))
+    before = None
+    while (now := _digest(edges)) != before:
+        before = now
+        # The smallest node that a node or its neighbours are.
+        least = edges.select(F.inline(F.array(F.struct(F.col("hi").alias("lo"), F.col("lo").alias("to")), F.struct(F.col("lo"), F.col("lo").alias("to")))))
+        least = least.groupBy("lo").agg(F.min("to").alias("to"))
+        edges = store.save(_lower_ends(edges.join(least, "lo").select("hi", F.col("to").alias("lo"))))
+        least = edges.groupBy("hi").agg(F.min("lo").alias("to"))
+        moved = edges.join(least, "hi").select(F.col("lo").alias("hi"), F.col("to").alias("lo"))
+        edges = store.save(_lower_ends(moved.union(least.select("hi", F.col("to").alias("lo")))))
+    return edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+
+
 def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``id, component, size``: component = smallest id reachable.
 
-    Minimum-label propagation until no label changes; it converges in as many
-    rounds as the graph's diameter. Each round is one join and one grouped
-    minimum with map-side partial aggregation, plus a scalar change count.
+    See :func:`component_labels`. A component may hold most nodes.
     """
     store = IterationStore(pairs.sparkSession, "components")
-    adj = store.save(_both_directions(pairs).select("src", "dst"))
-    labels = store.save(nodes.select("id", F.col("id").alias("comp")))
-    while True:
-        nbr = (
-            adj.join(labels.select(F.col("id").alias("dst"), F.col("comp").alias("nc")), "dst")
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.min("nc").alias("nc"))
-        )
-        new = store.save(
-            labels.join(nbr, "id", "left").select(
-                "id",
-                F.least("comp", F.coalesce("nc", "comp")).alias("comp"),
-                (F.coalesce(F.col("nc"), F.col("comp")) < F.col("comp")).alias("_changed"),
-            )
-        )
-        changed = new.where("_changed").limit(1).count()
-        labels = new.select("id", "comp")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
-    return labels.join(sizes, "comp").select("id", F.col("comp").alias("component"), "size")
+    labels = nodes.select("id").join(component_labels(pairs), "id", "left")
+    labels = store.save(labels.select("id", F.coalesce("component", "id").alias("component")))
+    sizes = store.save(labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
+    return join_groups(labels, sizes, "component", "size").select("id", "component", "size")
 
 
 def pagerank(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 
 import pytest
 
@@ -48,6 +49,33 @@ def test_connected_components(graph):
     }
 
 
+@pytest.mark.parametrize("shape", ["chain", "star", "random"])
+def test_components_of_long_and_crowded_graphs(spark, monkeypatch, shape):
+    rng = random.Random(5)
+    n = 10_000
+    names = [f"n{i:05}" for i in range(n)]
+    rng.shuffle(names)
+    edges = [(names[0] if shape == "star" else names[i - 1], names[i]) for i in range(1, n) if i % 4_000]
+    if shape == "random":
+        edges = [(rng.choice(names), rng.choice(names)) for _ in range(n // 2)]
+    parent = {v: v for v in names}
+
+    def root(v):
+        while parent[v] != v:
+            parent[v] = v = parent[parent[v]]
+        return v
+
+    for a, b in edges:
+        lo, hi = sorted((root(a), root(b)))
+        parent[hi] = lo
+    sizes = collections.Counter(map(root, names))
+    rounds, digest = [], G._digest
+    monkeypatch.setattr(G, "_digest", lambda edges: rounds.append(1) or digest(edges))
+    got = G.connected_components(spark.createDataFrame([(v,) for v in names], "id string"), spark.createDataFrame(edges, "a string, b string"))
+    assert {r.id: (r.component, r.size) for r in got.collect()} == {v: (root(v), sizes[root(v)]) for v in names}
+    assert len(rounds) < 24
+
+
 def _label_propagation(rounds):
     adj = collections.defaultdict(dict)
     for (a, b), w in _undirected().items():

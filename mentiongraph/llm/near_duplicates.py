@@ -6,6 +6,11 @@ find the candidates: each shingle runs Poisson processes over the levels of its
 count, and each of ``COMPONENTS`` keeps the earliest point that falls to it, so
 two signatures agree in a component with a chance equal to the similarity.
 Bands of the signature gather candidates, whose texts are then compared.
+
+Most edited copies are near to one original, which shares more bands than any of
+them. So each document is first compared with the most popular one that it
+meets. Only where a band still holds several classes are all its documents
+compared with those outside its largest class, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -14,17 +19,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mentiongraph.llm.texts import WHITE_SPACE, Words, byte_class, mix, slices, text_bytes
-from mentiongraph.operators.graph import connected_components
+from mentiongraph.operators.graph import component_labels
+from mentiongraph.operators.skew import join_groups
 from mentiongraph.sources.tables import IterationStore
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 25, 5  # a pair at 0.8 meets in some band with a chance of 0.99995
+BANDS, ROWS = 28, 7  # a pair at 0.8 meets in some band with a chance of 0.9986, one at 0.5 of 0.2
 COMPONENTS = BANDS * ROWS
+# Shingles of the texts in one block; a text counts as DOC_WEIGHT more, so a block has at most 2,000.
+BLOCK, DOC_WEIGHT = 1_000_000, 500
 _IN_WORD = byte_class(WHITE_SPACE)
 
 
@@ -95,11 +103,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), best.shape[:2])
         for row in range(ROWS):
             key = mix(key, best[:, :, row])
-        some = np.bincount(doc, minlength=len(batch)) > 0
+        size = np.bincount(doc, count, len(batch)).astype(np.int64)
+        some = size > 0
         lists = pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(some * BANDS)]), pa.int32()), pa.array(key[some].ravel().view(np.int64))
         )
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("content"), lists], ["doc_id", "content", "bands"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("content"), pa.array(size), lists], ["doc_id", "content", "size", "bands"])
 
 
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -111,6 +120,7 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs that are linked."""
     for whole in batches:
         for batch in slices(iter([whole]), "text", 2 << 20):
             # Many pairs share a text, which is then split once.
@@ -121,25 +131,79 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 edge = np.searchsorted(doc, np.arange(len(texts.dictionary) + 1))
                 bags = [(shingle[a:b], count[a:b]) for a, b in zip(edge[:-1], edge[1:])]
                 sides.append([bags[k] for k in texts.indices.to_pylist()])
-            found = pa.array([overlap(a, b) for a, b in zip(*sides)], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("other"), found], ["doc", "other", "similarity"])
-
-
-def _similarities(pairs: DataFrame, known: DataFrame, first: DataFrame, store: IterationStore) -> DataFrame:
-    """``doc, other, low, high``: the similarity of each pair. The two differ
-    only if an id has several texts."""
-    sides = ("doc", "text"), ("other", "other_text")
-    for side, _ in sides:
-        pairs = pairs.join(first.select(F.col("doc").alias(side), F.col("content").alias(f"{side}_content")), side)
-    # Written first, so that few pairs are broadcast to the scan of the texts.
-    both = written = store.save(pairs)
-    for side, text in sides[::-1]:
-        own = known.select(F.col("doc_id").alias(side), F.col("text").alias(text))
-        asked = written.select(side, f"{side}_content").distinct()
-        own = own.join(asked, side).where(F.unhex(F.md5(text)) == F.col(f"{side}_content"))
-        both = both.join(own.select(side, text, f"{side}_content"), [side, f"{side}_content"])
-    found = both.select("doc", "other", "text", "other_text").mapInArrow(_compare, "doc bigint, other bigint, similarity double")
-    return store.save(found.groupBy("doc", "other").agg(F.min("similarity").alias("low"), F.max("similarity").alias("high")))
+            linked = pa.array([overlap(a, b) >= SIMILARITY for a, b in zip(*sides)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(linked)
+
+
+def linked_classes(rows: pa.Table) -> pa.Table:
+    """``a, b``: classes with linked documents, where one ``asks`` and one ``answers``.
+
+    A shingle that occurs n times counts as n different ones, so what two texts
+    share is a product of 0/1 matrices.
+    """
+    doc, shingle, count = shingles(pa.concat_arrays(rows.column("text").chunks))
+    label, asks, answers = (rows.column(c).to_numpy() for c in ("class", "asks", "answers"))
+    size = np.bincount(doc, count, len(label))
+    copy = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+    doc, key = np.repeat(doc, count), mix(np.repeat(shingle, count), copy.astype(np.uint64))
+    _, column, held = np.unique(key, return_inverse=True, return_counts=True)
+    common = held[column] > 1
+    doc, column = doc[common], (np.cumsum(held > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    doc, column = doc[order], column[order]
+    from_, to = np.flatnonzero(asks), np.flatnonzero(answers)
+    both = np.zeros((len(from_), len(to)))
+    width = 4096
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [low, low + width])
+        part = np.zeros((len(label), width), np.float32)
+        part[doc[a:b], column[a:b] - low] = 1
+        both += part[from_] @ part[to].T
+    near = both >= SIMILARITY * np.maximum(size[from_][:, None] + size[to] - both, 1)
+    near &= label[from_][:, None] != label[to]
+    i, j = np.nonzero(near)
+    ends = np.sort(np.stack([label[from_[i]], label[to[j]]], axis=1), axis=1)
+    return pa.table(dict(zip("ab", np.unique(ends, axis=0).T)), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+
+def _star_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each document and the most popular one that it shares a band with, if linked."""
+    popular = members.groupBy("node").agg(F.sum("crowd").alias("popular"))
+    leaders = members.join(popular, "node").groupBy("band").agg(F.max(F.struct("popular", "node", "size")).alias("leader"))
+    # A link needs sizes within SIMILARITY of each other.
+    alike = F.least("size", "leader.size") >= SIMILARITY * F.greatest("size", "leader.size")
+    best = members.join(leaders, "band").where(alike).groupBy("node").agg(F.max("leader").alias("leader"))
+    pairs = best.select(F.col("node").alias("a"), F.col("leader.node").alias("b")).where("a != b")
+    for side, text in (("a", "text"), ("b", "other_text")):
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("text").alias(text)), side)
+    return pairs.select("a", "b", "text", "other_text").mapInArrow(_compare, "a bigint, b bigint")
+
+
+def _remaining_links(members: DataFrame, texts: DataFrame, store: IterationStore) -> DataFrame:
+    """``a, b``: classes linked in bands that hold several; ``members`` have a ``class``."""
+    weight = F.sum(F.col("size") + DOC_WEIGHT)
+    of_class = members.groupBy("band", "class").agg(F.count(F.lit(1)).alias("n"), weight.alias("weight"))
+    blocks = lambda total: F.ceil(total / BLOCK).cast("int")
+    bands = of_class.groupBy("band").agg(
+        F.sum("n").alias("n"), F.sum("weight").alias("all"), F.max(F.struct("n", "class", "weight")).alias("main"), F.count(F.lit(1)).alias("classes")
+    ).where("classes > 1")
+    bands = store.save(bands.select("band", "n", F.col("main.class").alias("main"), blocks(F.col("all")).alias("wide"), blocks(F.col("all") - F.col("main.weight")).alias("high")))
+    rows = join_groups(members, bands, "band", "n").withColumn("outside", F.col("class") != F.col("main"))
+    # Blocks form a table: documents outside the main class deal its rows, all documents its columns.
+    column, row = F.pmod(F.xxhash64("node"), F.col("wide")), F.pmod(F.xxhash64("node", F.lit(1)), F.col("high"))
+    yes, no = F.lit(True), F.lit(False)
+
+    def cells(n, cell, asks, answers):
+        return F.transform(F.sequence(F.lit(0), n - 1), lambda k: F.struct(cell(k).cast("bigint").alias("cell"), asks.alias("asks"), answers.alias("answers")))
+
+    spread = F.when(F.col("wide") == 1, cells(F.lit(1), lambda k: k, F.col("outside"), yes)).otherwise(
+        F.concat(
+            cells(F.col("high"), lambda k: k * F.col("wide") + column, no, yes),
+            F.when(F.col("outside"), cells(F.col("wide"), lambda k: row * F.col("wide") + k, yes, no)).otherwise(F.array()),
+        )
+    )
+    dealt = rows.select("band", "node", "class", F.inline(spread)).join(texts, "node")
+    return dealt.groupBy("band", "cell").applyInArrow(linked_classes, "a bigint, b bigint").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -150,76 +214,34 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     has a null class). Rows of equal id with different texts may show in
     several classes. Other columns are ignored.
 
-    In each band some documents, the pivots, are compared with all others that
-    are not yet of their class, and then leave the band. This goes on until the
-    rest of the band is one class, so no two documents of a band stay apart
-    without a comparison. The first pivot is the least document; then come those
-    with most links, as an original links its copies even if these are unlike
-    each other. A group of n copies thus costs some n comparisons, not n * n.
-    Each time there are twice as many pivots, so the number of turns grows with
-    the logarithm of the band.
+    Any two documents of a band are compared unless they are already of one
+    class or of sizes too different for a link.
     """
     store = IterationStore(docs.sparkSession, "near_duplicates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    known = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    sketches = store.save(
-        known.withColumn("content", F.unhex(F.md5("text"))).mapInArrow(_sketch, "doc_id bigint, content binary, bands array<bigint>")
-    )
-    some = sketches.where(F.size("bands") > 0)
-    first = store.save(some.groupBy("content").agg(F.min("doc_id").alias("doc"), F.min("bands").alias("bands")))
-    # low, high: how similar a document is to the first pivot of the band.
-    unknown = F.lit(None).cast("double")
-    members = first.select(F.explode("bands").alias("band"), "doc").distinct().select("*", unknown.alias("low"), unknown.alias("high"))
-    groups = degrees = links = met = None
-    pivots_per_band = 1
-    while True:
-        if groups is None:
-            members = members.select("*", F.col("doc").alias("class"), F.lit(0).alias("degree"))
-        else:
-            members = members.join(groups, "doc", "left").join(degrees, "doc", "left")
-            members = members.select("band", "doc", "low", "high", F.coalesce("component", "doc").alias("class"), F.coalesce("n", F.lit(0)).alias("degree"))
-        mixed = members.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("last")).where("least < last")
-        members = store.save(members.join(mixed.select("band"), "band"))
-        if members.isEmpty():
-            break
-        order = Window.partitionBy("band").orderBy(F.desc("degree"), F.desc("high"), "doc")
-        pivots = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= pivots_per_band)
-        pivots = store.save(pivots.select("band", *(F.col(c).alias(f"pivot_{c}") for c in ("doc", "class", "low", "high"))))
-        # 1 - similarity is a metric: two documents whose similarities to a
-        # third differ by more than 1 - SIMILARITY cannot be linked.
-        apart = F.greatest(F.col("low") - F.col("pivot_high"), F.col("pivot_low") - F.col("high")) > 1 - SIMILARITY + 1e-9
-        pairs = (
-            members.join(pivots, "band")
-            .where((F.col("class") != F.col("pivot_class")) & ~F.coalesce(apart, F.lit(False)))
-            .select(F.least("doc", "pivot_doc").alias("doc"), F.greatest("doc", "pivot_doc").alias("other"))
-            .distinct()
-        )
-        if met is not None:
-            pairs = pairs.join(met, ["doc", "other"], "left_anti")
-        similar = _similarities(pairs, known, first, store)
-        rest = members.join(pivots.select("band", F.col("pivot_doc").alias("doc")), ["band", "doc"], "left_anti")
-        if met is None:
-            leaders = pivots.select("band", F.col("pivot_doc").alias("leader"))
-            seen = similar.select(F.col("doc").alias("leader"), F.col("other").alias("doc"), "low", "high")
-            rest = rest.drop("low", "high").join(leaders, "band").join(seen, ["leader", "doc"])
-        members = rest.select("band", "doc", "low", "high")
-        met = similar.select("doc", "other") if met is None else met.union(similar.select("doc", "other"))
-        near = similar.where(F.col("high") >= SIMILARITY).select("doc", "other")
-        if not near.isEmpty():
-            links = near if links is None else links.union(near)
-            degrees = store.save(links.select(F.explode(F.array("doc", "other")).alias("doc")).groupBy("doc").agg(F.count(F.lit(1)).alias("n")))
-            groups = connected_components(
-                degrees.select(F.col("doc").alias("id")), links.select(F.col("doc").alias("a"), F.col("other").alias("b"), F.lit(1).alias("weight"))
-            )
-            groups = store.save(groups.select(F.col("id").alias("doc"), "component"))
-        pivots_per_band *= 2
-    classes = first.select("content", "doc")
-    if groups is not None:
-        classes = classes.join(groups, "doc", "left").select("content", F.coalesce("component", "doc").alias("doc"))
-    found = some.select("doc_id", "content").join(store.save(classes.select("content", F.col("doc").alias("class_id"))), "content")
-    alone = sketches.where(F.size("bands") == 0).select("doc_id", F.col("doc_id").alias("class_id"))
+    known = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").withColumn("content", F.unhex(F.md5("text")))
+    sketches = store.save(known.mapInArrow(_sketch, "doc_id bigint, content binary, size bigint, bands array<bigint>"))
+    some = sketches.where("size > 0")
+    # One node for each distinct text.
+    first = some.groupBy("content").agg(F.min(F.struct("doc_id", "size", "bands")).alias("least"), F.count(F.lit(1)).alias("copies"))
+    first = store.save(first.select(F.monotonically_increasing_id().alias("node"), "content", "copies", F.col("least.doc_id").alias("doc"), "least.size", "least.bands"))
+    bands = first.select("node", "size", F.explode("bands").alias("band"))
+    crowds = bands.groupBy("band").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1")
+    members = store.save(bands.join(crowds, "band"))
+    asked = first.join(members.select("node").distinct(), "node", "left_semi").select("node", "content", F.col("doc").alias("doc_id"))
+    shared = store.save(known.join(asked, ["doc_id", "content"]).select("node", "text"))
+    labels = store.save(component_labels(store.save(_star_links(members, shared))).withColumnsRenamed({"id": "node", "component": "class"}))
+    members = store.save(members.join(labels, "node", "left").withColumn("class", F.coalesce("class", "node")))
+    more = store.save(component_labels(store.save(_remaining_links(members, shared, store))))
+    labels = members.select("node", "class").distinct().join(more.withColumnRenamed("id", "class"), "class", "left")
+    labels = store.save(labels.select("node", F.coalesce("component", "class").alias("class")).join(first.select("node", "doc"), "node"))
+    classes = store.save(labels.groupBy("class").agg(F.min("doc").alias("class_id"), F.count(F.lit(1)).alias("n")))
+    named = join_groups(labels, classes, "class", "n").select("node", "class_id")
+    named = store.save(first.select("node", "content", "copies", "doc").join(named, "node", "left").select("content", "copies", F.coalesce("class_id", "doc").alias("class_id")))
+    found = join_groups(some.select("doc_id", "content"), named, "content", "copies").select("doc_id", "class_id")
+    alone = sketches.where("size = 0").select("doc_id", F.col("doc_id").alias("class_id"))
     unread = texts.where("doc_id IS NULL OR text IS NULL").select("doc_id", F.col("doc_id").alias("class_id"))
-    return found.select("doc_id", "class_id").union(alone).union(unread)
+    return found.union(alone).union(unread)
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:

@@ -77,3 +77,27 @@ def test_signatures_estimate_weighted_similarity(shared):
         s = near.signatures(np.repeat([0, 1], 50), np.tile(keys, 2), np.concatenate([counts, less]), 2)
         hits.append((s[0] == s[1]).mean())
     assert np.mean(hits) == pytest.approx(shared, abs=0.03)
+
+
+def test_blocks_of_a_large_band_meet_each_other(spark, monkeypatch):
+    # Made-up texts without an original: only some neighbours are linked.
+    rows = [(i, " ".join(f"w{k}" for k in range(i, i + 120))) for i in range(0, 400, 4)]
+    assert {c for _, c in _brute(rows)} == {0}
+    monkeypatch.setattr(near, "BLOCK", 3_000)
+    got = near.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(i, 0) for i, _ in rows]
+
+
+def test_linked_classes_equal_comparing_all_pairs():
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice(list("ab"), 30, p=[0.97, 0.03])) for _ in range(60)] + ["a b", ""]
+    label, asks, answers = np.arange(62) // 2, rng.random(62) < 0.6, rng.random(62) < 0.6
+    bags = [_bag(t) for t in texts]
+    expected = set()
+    for i in np.flatnonzero(asks):
+        for j in np.flatnonzero(answers):
+            both = (bags[i] & bags[j]).total()
+            if label[i] != label[j] and both and both >= 0.8 * (bags[i].total() + bags[j].total() - both):
+                expected.add(tuple(sorted((int(label[i]), int(label[j])))))
+    table = near.pa.table({"text": texts, "class": label, "asks": asks, "answers": answers})
+    assert expected and set(map(tuple, near.linked_classes(table).to_pandas().to_numpy().tolist())) == expected

@@ -4,12 +4,14 @@ Each group of pieces is packed best-fit, longest first; a local search then
 moves and swaps pieces between sequences that are not full. Every step must
 raise the sum of squared fills, which drives tokens out of the emptiest
 sequences until they vanish. Groups have a bounded number of pieces, so the
-work spreads over tasks and each group wastes less than one sequence.
+work spreads over tasks. What lies in the emptiest sequences of all groups is
+then packed anew, in ever fewer groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,7 @@ from mentiongraph.llm.tokens import WordEncoder, checksum, ends_added
 from mentiongraph.sources.tables import IterationStore
 
 GROUP_PIECES = 8192
+EMPTY_SHARE = 1 / 8  # sequences with more room than that are packed again with those of other groups
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -63,24 +66,34 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096) ->
     """
     store = IterationStore(docs.sparkSession, "packing")
     pieces = store.save(token_pieces(docs, tokenizer, end_id, capacity))
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    fields = pieces.schema.simpleString().removeprefix("struct<").removesuffix(">")
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
-        bins = pack_lengths(rows["length"].tolist(), capacity)
+        lengths = rows["length"].to_numpy()
+        bins = pack_lengths(lengths.tolist(), capacity)
         at, bin_of, offset = (np.fromiter(x, np.int64, len(rows)) for x in zip(*(
-            (i, b, o) for b, members in enumerate(bins) for i, o in _offsets(members, rows["length"].to_numpy())
+            (i, b, o) for b, members in enumerate(bins) for i, o in _offsets(members, lengths)
         )))
         rows = rows.iloc[at]
         rows["sequence_id"] = rows["group"].to_numpy(np.int64) << 32 | bin_of
         rows["offset"] = offset
+        rows["room"] = capacity - np.bincount(bin_of, lengths[at]).astype(np.int64)[bin_of]
         return rows.drop(columns="group")
 
-    # The document's rank in its task keeps rows of one doc_id apart.
-    group = F.pmod(F.xxhash64("doc_id", "piece", "row"), F.lit(groups))
-    return pieces.select("*", group.alias("group")).drop("row").groupBy("group").applyInPandas(
-        place, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
-    )
+    done, used, groups = [], 0, None
+    while True:
+        last, groups = groups, max(1, -(-pieces.count() // GROUP_PIECES))
+        # The document's rank in its task keeps rows of one doc_id apart.
+        group = used + F.pmod(F.xxhash64("doc_id", "piece", "row"), F.lit(groups))
+        placed = pieces.withColumn("group", group).groupBy("group").applyInPandas(place, f"{fields}, sequence_id bigint, offset bigint, room bigint")
+        placed, used = store.save(placed), used + groups
+        if groups == 1 or groups == last:
+            done.append(placed)
+            break
+        loose = F.col("room") > capacity * EMPTY_SHARE
+        done.append(placed.where(~loose))
+        pieces = store.save(placed.where(loose).select(*pieces.columns))
+    return reduce(DataFrame.union, done).drop("row", "room")
 
 
 def _offsets(members: list[int], lengths: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -125,46 +138,64 @@ def _best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Empty the least filled bins by moves and swaps that raise squared fill.
 
-    A step takes one or two pieces out of the emptiest bin and puts them into
-    a fuller one, in exchange for nothing or for one smaller piece. It ends
-    when the bins are as few as the tokens allow or no step is left.
+    A step takes one or two pieces out of a bin and puts them into another one,
+    in exchange for nothing or for one smaller piece. It ends when the bins are as
+    few as the tokens allow or no bin has a step left.
     """
-    bins = [list(b) for b in bins]
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    stuck: list[list[int]] = []
-    while len(bins) > 1 and len(bins) + len(stuck) > 1 and sum(fill) <= (len(bins) - 1) * capacity:
-        low = min(range(len(bins)), key=fill.__getitem__)
-        source, left = bins.pop(low), fill.pop(low)
-        while source:
-            step = _step(source, left, bins, fill, lengths, capacity)
-            if step is None:
+    pieces = np.array([i for b in bins for i in b], np.int64)
+    # One piece without length in each bin stands for an exchange for nothing.
+    size = np.concatenate([np.array(lengths, np.int64)[pieces], np.zeros(len(bins), np.int64)])
+    home = np.concatenate([np.repeat(np.arange(len(bins)), [len(b) for b in bins]), np.arange(len(bins))]).astype(np.int64)
+    fill = np.bincount(home, size, len(bins)).astype(np.int64)
+    fewest = -(-int(fill.sum()) // capacity)
+    stuck, changed = np.zeros(len(bins), bool), False
+    while (fill > 0).sum() > fewest:
+        if not ((fill > 0) & ~stuck).any():
+            if not changed:
                 break
-            out, target, back = step
-            gain = sum(lengths[i] for i in out) - sum(lengths[i] for i in back)
-            source = [i for i in source if i not in out] + back
-            bins[target] = [i for i in bins[target] if i not in back] + out
-            fill[target] += gain
-            left -= gain
-        if source:
-            stuck.append(source)
-    return bins + stuck
-
-
-def _step(source, left, bins, fill, lengths, capacity):
-    """The exchange that fills a fuller bin best: (out, bin, back), or None."""
-    singles = sorted(source, key=lambda i: -lengths[i])
-    pairs = [(a, b) for k, a in enumerate(singles[:32]) for b in singles[k + 1 : 32]]
-    best, found = 0, None
-    for target in range(len(bins)):
-        room = capacity - fill[target]
-        if room <= best:
+            stuck[:] = changed = False  # a change may give others a step again
+        source = int(np.where((fill > 0) & ~stuck, fill, capacity + 1).argmin())
+        step = _step(source, size, home, fill, capacity)
+        if step is None:
+            stuck[source] = True
             continue
-        backs = [([], 0), *(([i], lengths[i]) for i in bins[target])]
-        for out in [*((i,) for i in singles), *pairs]:
-            size = sum(lengths[i] for i in out)
-            for back, returned in backs:
-                gain = size - returned
-                # Squared fill rises if the target ends fuller than the source was.
-                if best < gain <= room and fill[target] + gain > left:
-                    best, found = gain, (list(out), target, back)
-    return found
+        out, back = step
+        target, changed = home[back], True
+        gain = size[out].sum() - size[back]
+        home[out] = target
+        if size[back]:
+            home[back] = source
+        fill[target] += gain
+        fill[source] -= gain
+        stuck[target] = False
+    packed: list[list[int]] = [[] for _ in bins]
+    for i, b in zip(pieces.tolist(), home.tolist()):
+        packed[b].append(i)
+    return [b for b in packed if b]
+
+
+def _step(source: int, size: np.ndarray, home: np.ndarray, fill: np.ndarray, capacity: int) -> tuple[list[int], int] | None:
+    """The exchange that fills another bin best: the pieces out and the one back.
+
+    Pieces of one length are alike, and a bin holds few different lengths, so what
+    one or two pieces of the source add up to is a short list.
+    """
+    own = np.flatnonzero((home == source) & (size > 0))
+    length, count = np.unique(size[own], return_counts=True)
+    i, j = np.triu_indices(len(length))
+    pairs = (i != j) | (count[i] > 1)
+    i, j = np.concatenate([np.arange(len(length)), i[pairs]]), np.concatenate([np.full(len(length), -1), j[pairs]])
+    total = length[i] + np.where(j < 0, 0, length[j])
+    order = np.argsort(total, kind="stable")
+    at = np.searchsorted(total[order], capacity - fill[home] + size, side="right") - 1
+    gain = np.where(at < 0, 0, total[order[at]]) - size
+    # Squared fill rises if the target ends fuller than the source was.
+    gain[(home == source) | (fill[home] + gain <= fill[source])] = 0
+    back = int(gain.argmax())
+    if gain[back] <= 0:
+        return None
+    out: list[int] = []
+    for k in (i[order[at[back]]], j[order[at[back]]]):
+        if k >= 0:
+            out.append(next(p for p in own.tolist() if size[p] == length[k] and p not in out))
+    return out, back

@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 
 from mentiongraph.llm.texts import ragged, slices
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000  # some 45 MB
 MARKS = ("", ".", ",")
 
 
 class WordEncoder:
-    """Encodes arrays of texts; remembers up to ``CACHED_WORDS`` words.
+    """Encodes arrays of texts; remembers about ``CACHED_WORDS`` words.
 
-    When the memory is full it starts anew, so its size stays bounded.
+    When the memory is full, only words that came in several slices stay, and at
+    most half of them all, so its size is bounded. The words of one slice always fit.
     """
 
     _by_path: dict[str, WordEncoder] = {}
@@ -54,26 +55,41 @@ class WordEncoder:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.int32)
         self.start = np.zeros(1 << 16, np.int64)
+        self.seen = np.zeros(1 << 16, np.int32)  # slices that held the word
         self.used = 0
 
+    def _forget_rare(self) -> None:
+        words, seen, ids, start = list(self.known), self.seen, self.ids, self.start
+        common = np.flatnonzero(seen[: len(words)] > 1)
+        common = common[np.argsort(-seen[common], kind="stable")[: CACHED_WORDS // 2]]
+        length = start[common + 1] - start[common]
+        self._forget()
+        self._add([words[i] for i in common], ids[ragged(start[common], length)], length)
+        self.seen[: len(common)] = (seen[common] + 1) // 2
+
+    def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        n = len(self.known)
+        self.ids = _room(self.ids, self.used + len(ids))
+        self.start = _room(self.start, n + len(words) + 1)
+        self.seen = _room(self.seen, n + len(words))
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.start[n + 1 : n + len(words) + 1] = self.used + np.cumsum(lengths)
+        self.used += len(ids)
+        self.known.update(zip(words, range(n, n + len(words))))
+
     def _rows(self, words: list[str]) -> np.ndarray:
         new = [w for w in dict.fromkeys(words) if w not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS and self.known:
-            self._forget()
-            new = list(dict.fromkeys(words))
+            self._forget_rare()
+            new = [w for w in dict.fromkeys(words) if w not in self.known]
         for lo in range(0, len(new), 10_000):
             part = new[lo : lo + 10_000]
             coded = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-            flat = np.fromiter((i for ids in coded for i in ids), np.int32, int(lengths.sum()))
-            n = len(self.known)
-            self.ids = _room(self.ids, self.used + len(flat))
-            self.start = _room(self.start, n + len(part) + 1)
-            self.ids[self.used : self.used + len(flat)] = flat
-            self.start[n + 1 : n + len(part) + 1] = self.used + np.cumsum(lengths)
-            self.used += len(flat)
-            self.known.update(zip(part, range(n, n + len(part))))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            self._add(part, np.fromiter((i for ids in coded for i in ids), np.int32, int(lengths.sum())), lengths)
+        rows = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.seen[rows] += 1
+        return rows
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text (null: none)."""
@@ -83,8 +99,9 @@ class WordEncoder:
         distinct = coded.dictionary
         # Upper case and one mark after a letter or digit make no difference to
         # other tokens; "<|" may begin a special token, which case would change.
+        # Some letters compose with a separate accent in lower case only.
         if not pc.any(pc.match_substring(distinct, "<|")).as_py():
-            distinct = pc.ascii_lower(distinct)
+            distinct = pc.if_else(pc.match_substring_regex(distinct, r"\pM"), distinct, pc.ascii_lower(distinct))
         marked = pc.match_substring_regex(distinct, "[0-9A-Za-z][.,]$")
         stems = pc.if_else(marked, pc.utf8_slice_codeunits(distinct, 0, -1), distinct)
         marks = pc.index_in(pc.if_else(marked, pc.utf8_slice_codeunits(distinct, -1), ""), pa.array(MARKS))

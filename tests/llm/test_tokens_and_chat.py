@@ -9,10 +9,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from mentiongraph.llm import queries
+from mentiongraph.llm import packing, queries, tokens
 from tests.conftest import data_dir
 
 
@@ -51,6 +52,51 @@ def test_token_files_hold_every_document(spark, folder):
     assert order == sorted(order)
 
 
+def test_encoder_equals_the_tokenizer(monkeypatch):
+    # Made-up words; J, H, T and W compose with these accents in lower case only.
+    accents = ["J\u030c\u006fhn went home", "H\u0331a. T\u0308O, W\u030a", "E\u0301te\u0301 \u00c9T\u00c9.", "\u1e96 H\u0331\u0301"]
+    words = [f"Word{i % 700}x{i % 9} {'Q' * (i % 5)}. J\u030c{i % 50}" for i in range(3_000)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 900)
+    encoder, coder = tokens.WordEncoder(path), Tokenizer.from_file(path)
+    for lo in range(0, len(words), 100):
+        texts = [*accents, *words[lo : lo + 100]]
+        ids, counts = encoder.encode(pa.array(texts))
+        expected = [coder.encode(t, add_special_tokens=False).ids for t in texts]
+        assert counts.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
+    assert len(encoder.known) < 2_000
+
+
+def test_no_exchange_is_left_after_packing():
+    rng = np.random.default_rng(4)
+    for lengths in (rng.integers(1, 60, 400), rng.integers(20, 50, 300), np.full(50, 51)):
+        lengths, capacity = lengths.tolist(), 100
+        bins = packing.pack_lengths(lengths, capacity)
+        assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
+        fill = [sum(lengths[i] for i in b) for b in bins]
+        assert max(fill) <= capacity
+        if len(bins) == -(-sum(lengths) // capacity):
+            continue
+        # Try every exchange out of the emptiest bin.
+        low = fill.index(min(fill))
+        outs = [(lengths[i],) for i in bins[low]] + [(lengths[i], lengths[j]) for i in bins[low] for j in bins[low] if i < j]
+        for k, b in enumerate(bins):
+            for back in (0, *(lengths[i] for i in b)) if k != low else ():
+                for out in outs:
+                    after = fill[k] + sum(out) - back
+                    assert not (fill[k] < after <= capacity and after > fill[low])
+
+
+def test_groups_are_packed_together_in_the_end(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 20)
+    docs = spark.createDataFrame([(i, "a b c d e f g h i j"[: 1 + 2 * (i % 10)]) for i in range(400)], "doc_id long, text string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    got = packing.pack(docs, path, end_id=1, capacity=64).collect()
+    assert len({r.doc_id for r in got}) == len(got) == 400
+    used, least = len({r.sequence_id for r in got}), -(-sum(r.length for r in got) // 64)
+    assert least <= used <= least + 2
+
+
 def test_packing_places_every_piece_without_gaps(spark, folder):
     docs = _docs(spark, folder)
     got = queries.packed_sequences(spark, folder).collect()

@@ -4,6 +4,7 @@ from mentiongraph.functions.mentions import (
     POST_MENTION,
     WIKI_MENTION,
     WIKI_MENTION_LOOKAROUND,
+    fold_case,
     has_invalid_tail,
     normalize_target,
     post_mentions,
@@ -21,6 +22,7 @@ __all__ = [
     "POST_MENTION",
     "WIKI_MENTION",
     "WIKI_MENTION_LOOKAROUND",
+    "fold_case",
     "has_invalid_tail",
     "is_graph_node",
     "is_missing",

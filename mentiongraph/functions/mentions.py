@@ -16,6 +16,8 @@ generation; no Python runs per row.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,3 +79,8 @@ def has_invalid_tail(name: Column | str) -> Column:
     """True when a character after the two-character prefix is outside the
     mention alphabet."""
     return F.substring(_col(name), 3, 1 << 30).rlike(INVALID_NAME_CHAR)
+
+
+def fold_case(name: Column | str) -> Column:
+    """``name`` with A to Z in lower case; other letters stay."""
+    return F.translate(name, ascii_uppercase, ascii_lowercase)

@@ -17,12 +17,12 @@ reach the driver, to decide when to stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentiongraph.functions.predicates import is_graph_node
 from mentiongraph.operators.skew import join_groups
-from mentiongraph.sources.tables import IterationStore
+from mentiongraph.sources.tables import IterationStore, read_table
 
 
 def graph_nodes(communities: DataFrame) -> DataFrame:
@@ -260,3 +260,41 @@ def cluster_shares(clusters: DataFrame, k: int = 50) -> DataFrame:
         .orderBy(F.col("n").desc(), F.col("cluster").asc())
         .limit(k)
     )
+
+
+def describe_clusters(clusters: DataFrame, nodes: DataFrame, k: int = 50, members: int = 5) -> DataFrame:
+    """The largest clusters with their share and their largest members' names.
+
+    ``cluster, n, pct, description``. Members rank by subscribers (null last),
+    then id. Spark ranks within each task before it shuffles, so of a huge
+    cluster only a few rows per task meet.
+    """
+    top = cluster_shares(clusters, k)
+    order = Window.partitionBy("cluster").orderBy(F.col("subscribers").desc_nulls_last(), "id")
+    rows = clusters.join(F.broadcast(top.select("cluster")), "cluster", "left_semi").join(nodes.select("id", "subscribers"), "id")
+    rows = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= members)
+    names = rows.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("place", "id"))).alias("best"))
+    return top.join(names, "cluster").select("cluster", "n", "pct", F.concat_ws(", ", "best.id").alias("description"))
+
+
+def link_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, distance, via``: links from the most mentioned node to each other one.
+
+    ``edges``: ``source, target, weight``. ``via`` is the smallest node one step
+    nearer that links to ``id``; both are null where no way leads. Each round
+    follows the links of the nodes last reached and drops all links to nodes
+    reached by now, so links are read less and less.
+    """
+    store = IterationStore(edges.sparkSession, "link_distances")
+    links = store.save(edges.where("source != target"))
+    weight = links.groupBy(F.col("target").alias("id")).agg(F.sum("weight").alias("weight"))
+    start = nodes.select("id").join(weight, "id", "left").orderBy(F.coalesce("weight", F.lit(0)).desc(), "id").limit(1)
+    last = store.save(start.select("id", F.lit(None).cast("string").alias("via")), "reached/distance=0")
+    distance = 0
+    while not last.isEmpty():
+        links = store.save(links.join(last, links["target"] == last["id"], "left_anti"))
+        distance += 1
+        step = links.join(last.select(F.col("id").alias("source")), "source").groupBy(F.col("target").alias("id")).agg(F.min("source").alias("via"))
+        last = store.save(step, f"reached/distance={distance}")
+    reached = read_table(edges.sparkSession, store.root, "reached").select("id", F.col("distance").cast("int").alias("distance"), "via")
+    return nodes.select("id").join(reached, "id", "left")

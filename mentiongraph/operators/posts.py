@@ -12,10 +12,10 @@ bots) are pre-combined within each task before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentiongraph.functions.mentions import post_mentions, qualify_name
+from mentiongraph.functions.mentions import fold_case, post_mentions, qualify_name
 
 
 def qualify_subreddit_names(posts: DataFrame) -> DataFrame:
@@ -215,3 +215,58 @@ def late_records_by_file(posts: DataFrame) -> DataFrame:
         F.count_if(late).cast("bigint").alias("late"),
         F.max(F.when(late, lag_days)).alias("max_lag_days"),
     )
+
+
+def unique_posts(decoded: DataFrame) -> DataFrame:
+    """One copy of each valid post, with the number of its ``copies``.
+
+    Takes ``decode_records`` rows. Copies agree in kind and ``id``; the one in the
+    greatest path and line stays. Posts whose ``id`` is absent, repeated or no
+    string are all kept, with a null ``id``.
+    """
+    record = F.from_json("value", "id VARIANT", {"allowSingleQuotes": "false"})["id"]
+    once = F.size(F.filter(F.json_object_keys("value"), lambda k: k == "id")) == 1
+    name = F.when(once & (F.schema_of_variant(record) == "STRING"), F.variant_get(record, "$", "string"))
+    values = ("author", "created_utc", "subreddit", "text")
+    posts = decoded.where("valid").select("path", "line_no", "is_submission", name.alias("id"), *values)
+    last = F.max(F.struct("path", "line_no", *values)).alias("last")
+    kept = posts.where("id IS NOT NULL").groupBy("is_submission", "id").agg(last, F.count(F.lit(1)).alias("copies"))
+    columns = ["path", "line_no", "is_submission", "id", *values, "copies"]
+    return kept.select("is_submission", "id", "last.*", "copies").select(*columns).union(
+        posts.where("id IS NULL").withColumn("copies", F.lit(1).cast("bigint")).select(*columns)
+    )
+
+
+def monthly_edge_growth(mentions: DataFrame) -> DataFrame:
+    """``month, new_edges, total_edges``: pairs of names first seen in each month.
+
+    An edge carries its months, of which there are few, so one shuffle of the
+    edges tells both the months with mentions and the first one of each edge.
+    """
+    edges = mentions.groupBy("subreddit_from", "subreddit_to").agg(F.collect_set(_utc_month("created_utc")).alias("months"))
+    seen = edges.select(F.explode("months").alias("month"), F.array_min("months").alias("first"))
+    months = seen.groupBy("month").agg(F.count_if(F.col("month") == F.col("first")).alias("new_edges"))
+    return months.select("month", "new_edges", F.sum("new_edges").over(Window.orderBy("month")).alias("total_edges"))
+
+
+def post_graph(mentions: DataFrame, meta_latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges of the graph that posts draw between communities.
+
+    Nodes (``id, size, subscribers, nsfw``) have metadata and a mention to or from
+    another name. Edges (``source, target, weight``) count mentions between nodes,
+    those of a node itself included. Names are lower-case, without ``r/``.
+    """
+    name = lambda c: fold_case(F.substring(c, 3, 1 << 30))
+    links = (
+        mentions.where(F.col("subreddit_from").startswith("r/") & F.col("subreddit_to").startswith("r/"))
+        .groupBy(name("subreddit_from").alias("source"), name("subreddit_to").alias("target"))
+        .agg(F.count(F.lit(1)).alias("weight"))
+    )
+    ends = links.where("source != target").select(F.explode(F.array("source", "target")).alias("key"))
+    nodes = meta_latest.join(ends, "key", "left_semi").select(
+        F.col("key").alias("id"), F.col("subscribers").alias("size"), "subscribers", F.col("over18").alias("nsfw")
+    )
+    edges = links
+    for side in ("source", "target"):
+        edges = edges.join(nodes.select(F.col("id").alias(side)), side, "left_semi")
+    return nodes, edges.select("source", "target", "weight")

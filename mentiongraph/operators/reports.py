@@ -79,8 +79,9 @@ def top_in_weight(refs: DataFrame, k: int = 10) -> DataFrame:
     return _top(agg, "total", "subreddit_to", k)
 
 
-def top_in_degree(refs: DataFrame, k: int = 10) -> DataFrame:
-    deg = refs.groupBy("subreddit_to").agg(
+def top_in_degree(refs: DataFrame, k: int = 10, include_self: bool = True) -> DataFrame:
+    """Distinct sources per target. Self-loops count unless ``include_self`` is false."""
+    deg = (refs if include_self else without_self_refs(refs)).groupBy("subreddit_to").agg(
         F.count_distinct("subreddit_from").cast("bigint").alias("n")
     )
     return _top(deg, "n", "subreddit_to", k)

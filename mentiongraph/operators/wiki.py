@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mentiongraph.functions.mentions import normalize_target, wiki_targets
+from mentiongraph.functions.mentions import fold_case, normalize_target, wiki_targets
 from mentiongraph.functions.predicates import is_self_ref
 from mentiongraph.sources.snapshots import STYLESHEET
 
@@ -31,7 +31,7 @@ def resolve_communities(names: DataFrame, meta_latest: DataFrame) -> DataFrame:
         F.col("over18").alias("_over18"),
         F.col("subscribers").alias("_subscribers"),
     )
-    joined = names.join(meta, F.lower(names["name"]) == meta["_key"], "left")
+    joined = names.join(meta, fold_case(names["name"]) == meta["_key"], "left")
     found = F.col("_key").isNotNull()
     cols = []
     for c in names.columns:
@@ -49,7 +49,7 @@ def resolve_communities(names: DataFrame, meta_latest: DataFrame) -> DataFrame:
 def unresolved_communities(names: DataFrame, meta_latest: DataFrame) -> DataFrame:
     """Registered names without metadata under their lower-cased form."""
     keys = meta_latest.select(F.col("key"))
-    return names.join(keys, F.lower(names["name"]) == keys["key"], "left_anti")
+    return names.join(keys, fold_case(names["name"]) == keys["key"], "left_anti")
 
 
 def collect_pages(names: DataFrame, meta_latest: DataFrame, pages_latest: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def collect_pages(names: DataFrame, meta_latest: DataFrame, pages_latest: DataFr
     """
     keys = meta_latest.select(F.col("key").alias("_key"))
     resolved = names.select(F.col("name").alias("_registered")).join(
-        keys, F.lower(F.col("_registered")) == F.col("_key"), "inner"
+        keys, fold_case(F.col("_registered")) == F.col("_key"), "inner"
     )
     pages = pages_latest.where(F.col("name") != STYLESHEET).select(
         "owner", F.col("name").alias("_page"), "content"

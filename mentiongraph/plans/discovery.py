@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentiongraph.functions.mentions import fold_case
 from mentiongraph.operators.wiki import (
     build_wiki_refs,
     collect_pages,
@@ -73,11 +74,18 @@ def stage_snapshots(
     return read_table(spark, meta_path), read_table(spark, pages_path)
 
 
-def stage_seeds(spark: SparkSession, seed_lines: DataFrame, store: str, min_size: int = 100) -> DataFrame:
-    """Validate and write the seed communities (all or nothing)."""
+def stage_seeds(spark: SparkSession, seed_lines: DataFrame, store: str, min_size: int = 100, caseless: bool = False) -> DataFrame:
+    """Validate and write the seed communities (all or nothing).
+
+    With ``caseless`` names are lower-cased once they are valid, and names that
+    become equal are one community.
+    """
     path = f"{store}/seeds"
     if not is_committed(spark, path):
-        write_table(load_seed_list(seed_lines, min_size), path)
+        seeds = load_seed_list(seed_lines, min_size)
+        if caseless:
+            seeds = seeds.withColumn("name", fold_case("name")).dropDuplicates(["name"])
+        write_table(seeds, path)
     return read_table(spark, path)
 
 
@@ -121,14 +129,16 @@ def discover_communities(
     store: str,
     rounds: int = 3,
     min_size: int = 100,
+    caseless: bool = False,
 ) -> DiscoveryResult:
     """Run (or resume) discovery and return its communities, pages and refs.
 
     ``communities`` has ``name, nsfw, subscribers, disconnected, round``;
     ``pages`` has ``subreddit, name, content``; ``refs`` has
-    ``subreddit_from, name, subreddit_to, total``.
+    ``subreddit_from, name, subreddit_to, total``. ``caseless`` as in
+    :func:`stage_seeds`: mentions are lower-case, so seeds then meet their own.
     """
-    seeds = stage_seeds(spark, seed_lines, store, min_size)
+    seeds = stage_seeds(spark, seed_lines, store, min_size, caseless)
     meta_latest, pages_latest = stage_snapshots(spark, meta, wiki_pages, store)
 
     ran = 0

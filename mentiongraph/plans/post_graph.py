@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from mentiongraph.operators import approx as A
 from mentiongraph.operators import dictionaries as D
 from mentiongraph.operators import posts as P
+from mentiongraph.operators.graph import connected_components
 from mentiongraph.operators.quality import constraint_violations as audit
 from mentiongraph.operators.quality import invalid_names, longest_names
 from mentiongraph.plans.post_ingest import IngestResult
 from mentiongraph.plans.post_ingest import ingest_post_dumps as run_ingest
 from mentiongraph.sources import dumps as S
-from mentiongraph.sources.tables import default_store, read_input
+from mentiongraph.sources.snapshots import latest_community_meta
+from mentiongraph.sources.tables import default_store, is_committed, read_input, read_table, write_csv, write_table
 
 POST_INPUTS = ("dump_lines", "user_ids", "community_ids")
 
@@ -217,3 +219,34 @@ def wiki_post_edge_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("wiki_total", zero).alias("wiki_total"),
         F.coalesce("post_mentions", zero).alias("post_mentions"),
     )
+
+
+def unique_posts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.unique_posts(S.decode_records(S.read_post_dumps(_lines(spark, source_dir))))
+
+
+def monthly_edge_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.monthly_edge_growth(_mentions(spark, source_dir))
+
+
+def _graph(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges of the post graph, written once as CSV with a header."""
+    store = default_store(spark, source_dir, "post_graph", ("dump_lines", "community_meta"))
+    if not is_committed(spark, f"{store}/edges_csv"):
+        meta = latest_community_meta(read_input(spark, source_dir, "community_meta"))
+        tables = dict(zip(("nodes", "edges"), P.post_graph(_mentions(spark, source_dir), meta)))
+        for name, table in tables.items():
+            write_table(table, store, name)
+            write_csv(read_table(spark, store, name), f"{store}/{name}_csv")
+    return read_table(spark, store, "nodes"), read_table(spark, store, "edges")
+
+
+def export_post_graph(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mentions between resolved communities; nodes and edges are also CSV files."""
+    return _graph(spark, source_dir)[1]
+
+
+def post_graph_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The connected components of the post graph."""
+    nodes, edges = _graph(spark, source_dir)
+    return connected_components(nodes, edges.select(F.col("source").alias("a"), F.col("target").alias("b")))

@@ -360,3 +360,54 @@ def detect_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     if not is_committed(spark, path):
         write_table(louvain(nodes, pairs), path)
     return read_table(spark, path)
+
+
+def louvain_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of the graph in levels, equal from run to run."""
+    from mentiongraph.operators.louvain import louvain_levels as levels
+
+    nodes, pairs, store = _pairs(spark, source_dir)
+    path = f"{store}/clusters/levels"
+    if not is_committed(spark, path):
+        write_table(levels(nodes, pairs), path)
+    return read_table(spark, path)
+
+
+def describe_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The largest clusters of the last level, told by their largest members."""
+    levels = louvain_levels(spark, source_dir)
+    last = levels.where(F.col("level") == levels.agg(F.max("level")).scalar())
+    return G.describe_clusters(last.select("id", "cluster"), _graph(spark, source_dir)[0])
+
+
+def related_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten communities that pages most typically mention along with each one."""
+    from mentiongraph.operators.related import related_communities as related
+
+    return related(build_wiki_refs_snapshot(spark, source_dir), latest_community_meta(spark, source_dir))
+
+
+# The graph with one node per community, however its seed is spelled ---------------
+
+
+def _caseless(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Nodes (``id``) and edges (``source, target, weight``)."""
+    res = run_discovery(
+        spark,
+        *(read_input(spark, source_dir, name) for name in WIKI_INPUTS),
+        default_store(spark, source_dir, "wiki_caseless", WIKI_INPUTS, rounds=ROUNDS),
+        rounds=ROUNDS,
+        caseless=True,
+    )
+    edges = G.graph_edges(res.refs, res.communities).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    return G.graph_nodes(res.communities).select("id"), edges
+
+
+def caseless_wiki_graph(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weighted links between communities whose names ignore case."""
+    return _caseless(spark, source_dir)[1]
+
+
+def link_distances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many links lead from the most mentioned community to each other one."""
+    return G.link_distances(*_caseless(spark, source_dir))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mentiongraph.functions.mentions import fold_case
+
 STYLESHEET = "config/stylesheet"
 
 
@@ -32,7 +34,7 @@ def latest_community_meta(meta: DataFrame) -> DataFrame:
     """
     latest = F.max(F.struct("fetched_at", "name", "over18", "subscribers")).alias("m")
     return (
-        meta.groupBy(F.lower("name").alias("key"))
+        meta.groupBy(fold_case("name").alias("key"))
         .agg(latest)
         .select(
             "key",
@@ -49,7 +51,7 @@ def latest_wiki_pages(pages: DataFrame) -> DataFrame:
     content, fetched_at``. Stylesheets are kept here."""
     latest = F.max(F.struct("fetched_at", "subreddit", "content")).alias("m")
     return (
-        pages.groupBy(F.lower("subreddit").alias("owner"), F.col("name"))
+        pages.groupBy(fold_case("subreddit").alias("owner"), F.col("name"))
         .agg(latest)
         .select(
             "owner",

@@ -79,6 +79,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none when it doesn't exist."""
+    fs, hpath = _fs_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a table at ``path`` was fully written (has ``_SUCCESS``)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -153,6 +159,6 @@ class IterationStore:
         self.root = os.path.join(checkpoint_root(spark), "mentiongraph", "iterations", job, uuid.uuid4().hex)
         self.n = 0
 
-    def save(self, df: DataFrame) -> DataFrame:
+    def save(self, df: DataFrame, name: str | None = None) -> DataFrame:
         self.n += 1
-        return read_table(self.spark, write_table(df, self.root, f"step_{self.n:05d}"))
+        return read_table(self.spark, write_table(df, self.root, name or f"step_{self.n:05d}"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +130,41 @@ def test_mentions_plan_has_no_shuffle_and_no_python(spark):
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def _record(**fields):
+    return json.dumps({"created_utc": 1, "subreddit": "a", "author": "x", "body": "t", **fields})
+
+
+def test_unique_posts(spark):
+    # Made-up records; ids are absent, repeated or numbers in some of them.
+    rows = [
+        ("comments/b", 1, _record(id="p", body="old")), ("comments/b", 9, _record(id="p", body="new")), ("comments/a", 12, _record(id="p")),
+        ("submissions/z", 1, _record(id="p")), ("comments/b", 2, _record(id="P")), ("comments/b", 3, _record()), ("comments/b", 4, _record(id=5)),
+        ("comments/b", 5, _record(id="q")[:-1] + ', "id": "q"}'), ("comments/b", 6, _record(id=None)), ("comments/b", 7, "{}"), ("comments/b", 8, _record(id="\u00e9")),
+        ("comments/b", 10, _record(id="")), ("comments/c", 10, _record(id="")),
+    ]
+    got = P.unique_posts(S.decode_records(S.read_post_dumps(_lines_df(spark, rows))))
+    assert {(r.path, r.line_no): (r.id, r.copies) for r in got.collect()} == {
+        ("comments/b", 9): ("p", 3), ("submissions/z", 1): ("p", 1), ("comments/b", 2): ("P", 1), ("comments/b", 8): ("\u00e9", 1),
+        ("comments/c", 10): ("", 2), **{("comments/b", n): (None, 1) for n in (3, 4, 5, 6)},
+    }
+    assert got.where("line_no = 9").first().text == "new"
+
+
+MENTIONS = "is_submission boolean, author string, created_utc int, subreddit_from string, subreddit_to string"
+
+
+def test_monthly_edge_growth(spark):
+    day = 86_400
+    rows = [(0, "r/a", "r/b"), (40 * day, "r/a", "r/b"), (40 * day, "r/a", "r/B"), (-day, "r/c", "r/c"), (65 * day, "r/a", "r/b")]
+    got = P.monthly_edge_growth(spark.createDataFrame([(True, "x", *r) for r in rows], MENTIONS))
+    assert sorted(map(tuple, got.collect())) == [("1969-12", 1, 1), ("1970-01", 1, 2), ("1970-02", 1, 3), ("1970-03", 0, 3)]
+
+
+def test_post_graph(spark):
+    links = [("r/A", "r/b"), ("r/a", "r/B"), ("r/a", "r/a"), ("r/b", "u/a"), ("r/c", "r/none"), ("r/d", "r/D"), ("u/e", "r/b"), ("r/none", "r/a")]
+    meta = spark.createDataFrame([(k, False, None) for k in "abcdef"], "key string, over18 boolean, subscribers int")
+    nodes, edges = P.post_graph(spark.createDataFrame([(True, "x", 0, *e) for e in links], MENTIONS), meta)
+    assert sorted(r.id for r in nodes.collect()) == ["a", "b", "c"]
+    assert sorted(map(tuple, edges.collect())) == [("a", "a", 1), ("a", "b", 2)]

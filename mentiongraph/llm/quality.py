@@ -151,18 +151,17 @@ def fit_steps(measured: DataFrame, labels: DataFrame, column: str, stratum: str
     )
 
 
-def judge(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> tuple[DataFrame, str, str]:
+def judge(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, str, str]:
     """Measure and judge every document.
 
-    Returns the documents with two more columns, and their names: the struct
-    of :func:`measures`, and whether the document is kept. Repeated rows are
+    Returns the documents without text but with two more columns, and their
+    names: the struct of :func:`measures`, and whether the document is kept. Repeated rows are
     judged alike; a null language is a stratum of its own; without labels only
-    the base rules reject. ``keep_text=False`` leaves the text column out.
+    the base rules reject.
     """
     store = IterationStore(docs.sparkSession, "quality")
     column = unused_name(docs, "measures")
-    measured = docs.withColumn(column, measures(F.col("text")))
-    measured = store.save(measured if keep_text else measured.drop("text"))
+    measured = store.save(docs.withColumn(column, measures(F.col("text"))).drop("text"))
     last = unused_name(measured, "last_step")
     key = unused_name(measured, "stratum_key")
     table = store.save(fit_steps(measured, labels, column).select(F.col("stratum").alias(key), F.col("last_step").alias(last)))
@@ -174,12 +173,21 @@ def judge(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> tuple[D
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that no rule rejects, with their columns."""
-    judged, _, kept = judge(docs, labels)
-    return judged.where(F.col(kept)).select(*[f"`{c}`" for c in docs.columns])
+    """The documents that no rule rejects, with their columns.
+
+    A verdict follows from text and language, so rejected texts are known by a
+    digest, and no copy of the texts is stored.
+    """
+    content, lang = F.unhex(F.md5(F.coalesce("text", F.lit("")))), F.coalesce("lang", F.lit(""))
+    judged, _, kept = judge(docs.select("doc_id", "text", "lang", content.alias("content")), labels)
+    gone = judged.where(~F.col(kept)).select(F.col("content").alias("gone_content"), lang.alias("gone_lang")).distinct()
+    keys = {unused_name(docs, c): c for c in gone.columns}
+    gone = gone.select(*(F.col(c).alias(name) for name, c in keys.items()))
+    here, there = keys
+    return docs.join(gone, (content == F.col(here)) & (lang == F.col(there)), "left_anti")
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, the measures, ``base_failed`` and ``kept`` of every document."""
-    judged, column, kept = judge(docs.select("doc_id", "text", "lang"), labels, keep_text=False)
+    judged, column, kept = judge(docs.select("doc_id", "text", "lang"), labels)
     return judged.select("doc_id", f"{column}.*", F.col(kept).alias("kept"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from mentiongraph.llm.texts import ragged, slices
 
-CACHED_WORDS = 200_000  # some 45 MB
+CACHED_WORDS = 400_000  # some 90 MB
 MARKS = ("", ".", ",")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mentiongraph.operators import approx as A
 from mentiongraph.operators import dictionaries as D
 from mentiongraph.operators import posts as P
+from mentiongraph.operators import trends as T
 from mentiongraph.operators.graph import connected_components
 from mentiongraph.operators.quality import constraint_violations as audit
 from mentiongraph.operators.quality import invalid_names, longest_names
@@ -229,6 +230,14 @@ def monthly_edge_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.monthly_edge_growth(_mentions(spark, source_dir))
 
 
+def trending_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.trending_communities(_mentions(spark, source_dir))
+
+
+def monthly_author_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.monthly_author_moves(S.normalize_posts(_lines(spark, source_dir)))
+
+
 def _graph(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """Nodes and edges of the post graph, written once as CSV with a header."""
     store = default_store(spark, source_dir, "post_graph", ("dump_lines", "community_meta"))

@@ -411,3 +411,10 @@ def caseless_wiki_graph(spark: SparkSession, source_dir: str) -> DataFrame:
 def link_distances(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many links lead from the most mentioned community to each other one."""
     return G.link_distances(*_caseless(spark, source_dir))
+
+
+def link_bow_tie(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The core of communities that reach each other by links, and how the others hang on it."""
+    from mentiongraph.operators.bow_tie import bow_tie
+
+    return bow_tie(*_caseless(spark, source_dir))

@@ -8,8 +8,8 @@ by any number of tasks.
 
 The file list is a DataFrame, range-partitioned so files spread over tasks.
 ``mapInPandas`` streams each file through a decoder in fixed-size chunks and
-emits batches of at most ``batch_lines`` lines and about ``batch_chars``
-characters, so memory per task is bounded by the decoder window, one batch and
+emits batches of at most ``batch_lines`` lines and about ``batch_bytes``
+bytes, so memory per task is bounded by the decoder window, one batch and
 one line, never by the file size. Files
 are opened through ``pyarrow.fs``, which reads local, HDFS and object-store
 paths alike.
@@ -17,8 +17,7 @@ paths alike.
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,10 @@ from mentiongraph.sources.tables import read_table, write_table
 
 # Largest window a dump may use: 2^31 bytes.
 MAX_WINDOW = 1 << 31
-LANDED_SCHEMA = "path string, line_no bigint, is_submission boolean, value string"
+# Compressed bytes decoded at a time. Repetitive text may grow a thousandfold.
+READ_BYTES = 1 << 14
+# One row for each line, and one without a number for each damaged file.
+DECODED_SCHEMA = "path string, line_no bigint, is_submission boolean, value string, bytes binary, damage string"
 
 
 def list_dump_files(spark: SparkSession, root: str) -> DataFrame:
@@ -60,52 +62,103 @@ def _open(uri: str):
     return filesystem.open_input_stream(where, compression=None)
 
 
-def decode_dump_files(
-    files: Iterator[pd.DataFrame], batch_lines: int = 65536, batch_chars: int = 16 << 20
-) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: (path, uri) rows to landed line rows."""
+def _read_lines(raw) -> Iterator[tuple[bytes | None, str | None]]:
+    """``(line, None)`` for each line of a compressed stream, then ``(None, damage)`` if it has any.
+
+    A last line without a newline counts only when the stream ends soundly.
+    """
     import zstandard
 
     decompressor = zstandard.ZstdDecompressor(max_window_size=MAX_WINDOW)
+    frame, open_line = None, []
+    while data := raw.read(READ_BYTES):
+        while data:
+            frame = frame or decompressor.decompressobj()
+            try:
+                text = frame.decompress(data)
+            except zstandard.ZstdError as error:
+                yield None, str(error)
+                return
+            data = frame.unused_data if frame.eof else b""
+            frame = None if frame.eof else frame
+            # Lines end at "\n" only; "\r" and other separators stay in the value.
+            *ended, rest = text.split(b"\n")
+            if ended:
+                yield b"".join([*open_line, ended[0]]), None
+                yield from ((line, None) for line in ended[1:])
+                open_line = []
+            if rest:
+                open_line.append(rest)
+    if frame:
+        yield None, "cut off"
+    elif open_line:
+        yield b"".join(open_line), None
+
+
+def decode_dump_files(
+    files: Iterator[pd.DataFrame], batch_lines: int = 65536, batch_bytes: int = 16 << 20
+) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: (path, uri) rows to rows of ``DECODED_SCHEMA``."""
     for chunk in files:
         for path, uri in zip(chunk["path"], chunk["uri"]):
-            is_submission = path.startswith(SUBMISSIONS)
-            with _open(uri) as raw, decompressor.stream_reader(raw, read_across_frames=True) as reader:
-                # Lines end at "\n" only; "\r" and other separators stay in
-                # the value, so values are byte-exact.
-                text = io.TextIOWrapper(io.BufferedReader(reader, 1 << 20), encoding="utf-8", newline="\n")
-                values: list[str] = []
+            with _open(uri) as raw:
+                lines: list[bytes] = []
                 first, size = 1, 0
-                for line in text:
-                    values.append(line[:-1] if line.endswith("\n") else line)
+                for line, damage in _read_lines(raw):
+                    if damage:
+                        yield _batch(path, [None], [None], [None], damage)
+                        continue
+                    lines.append(line)
                     size += len(line)
-                    if len(values) == batch_lines or size >= batch_chars:
-                        yield _batch(path, first, is_submission, values)
-                        first += len(values)
-                        values, size = [], 0
-                if values:
-                    yield _batch(path, first, is_submission, values)
+                    if len(lines) == batch_lines or size >= batch_bytes:
+                        yield _line_batch(path, first, lines)
+                        first += len(lines)
+                        lines, size = [], 0
+                if lines:
+                    yield _line_batch(path, first, lines)
+
+
+def _text(line: bytes) -> str | None:
+    try:
+        return line.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
 
 
-def _batch(path: str, first: int, is_submission: bool, values: list[str]) -> pd.DataFrame:
-    n = len(values)
+def _line_batch(path: str, first: int, lines: list[bytes]) -> pd.DataFrame:
+    values = [_text(line) for line in lines]
+    broken = [line if value is None else None for line, value in zip(lines, values)]
+    return _batch(path, range(first, first + len(lines)), values, broken, None)
+
+
+def _batch(path: str, numbers: Sequence[int | None], values: list, broken: list, damage: str | None) -> pd.DataFrame:
     return pd.DataFrame(
         {
-            "path": [path] * n,
-            "line_no": pd.RangeIndex(first, first + n, dtype="int64"),
-            "is_submission": [is_submission] * n,
-            "value": values,
+            "path": path,
+            "line_no": pd.array(numbers, dtype="Int64"),
+            "is_submission": path.startswith(SUBMISSIONS),
+            "value": pd.Series(values, dtype=object),
+            "bytes": pd.Series(broken, dtype=object),
+            "damage": pd.Series([damage] * len(values), dtype=object),
         }
     )
 
 
 def land_zstd_dumps(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Decode every dump file under ``root`` and write the line table ``out``.
+    """Decode every dump file under ``root`` into tables below ``out``; returns the lines.
+
+    No damage ends the run. ``lines`` holds each line that can still be read,
+    with a null ``value`` where its bytes aren't UTF-8; nothing is repaired.
+    ``broken_lines`` (``path, line_no, bytes``) keeps those bytes, and
+    ``damaged_files`` (``path, damage``) tells which files end too soon.
 
     The listing is dealt to as many partitions as there are files, so that
     every file gets its own task.
     """
     files = list_dump_files(spark, root)
-    landed = files.repartitionByRange(max(1, files.count()), "path").mapInPandas(decode_dump_files, LANDED_SCHEMA)
-    write_table(landed, out)
-    return read_table(spark, out)
+    decoded = files.repartitionByRange(max(1, files.count()), "path").mapInPandas(decode_dump_files, DECODED_SCHEMA)
+    # Files are decoded once; both reports are small and come from the stored rows.
+    decoded = read_table(spark, write_table(decoded, out, "lines"))
+    write_table(decoded.where("bytes IS NOT NULL").select("path", "line_no", "bytes"), out, "broken_lines")
+    write_table(decoded.where("damage IS NOT NULL").select("path", "damage"), out, "damaged_files")
+    return decoded.where("line_no IS NOT NULL").select("path", "line_no", "is_submission", "value")

@@ -55,3 +55,29 @@ def test_a_missing_dump_folder_is_an_error(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/dumps/comments")
     with pytest.raises(FileNotFoundError):
         land_zstd_dumps(spark, f"{scratch_dir}/dumps", f"{scratch_dir}/landed")
+
+
+def test_damage_costs_only_the_lines_it_hits(spark, scratch_dir):
+    root, out = f"{scratch_dir}/dumps", f"{scratch_dir}/landed"
+    # Deliberately corrupted files, made up for the test.
+    files = {
+        "comments/bytes.zst": _frame(b"one\n\xfftwo\nthree\n"),
+        "comments/open_end.zst": _frame(b"a\nb"),
+        "comments/empty.zst": b"",
+        "comments/long.zst": _frame(b"x" * 3_000_000 + b"\ny\n"),
+        "submissions/cut.zst": _frame(b"s1\ns") + _frame(b"2\n") + _frame(b"s3 is lost\n")[:-8],
+        "submissions/noise.zst": _frame(b"n1\n") + b"not compressed",
+    }
+    for path, data in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
+        with open(f"{root}/{path}", "wb") as f:
+            f.write(data)
+    got = {(r.path.split("/")[1], r.line_no): r.value for r in land_zstd_dumps(spark, root, out).collect()}
+    assert got == {
+        ("bytes.zst", 1): "one", ("bytes.zst", 2): None, ("bytes.zst", 3): "three",
+        ("open_end.zst", 1): "a", ("open_end.zst", 2): "b",
+        ("long.zst", 1): "x" * 3_000_000, ("long.zst", 2): "y",
+        ("cut.zst", 1): "s1", ("cut.zst", 2): "s2", ("noise.zst", 1): "n1",
+    }
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/broken_lines").collect()] == [("comments/bytes.zst", 2, b"\xfftwo")]
+    assert {r.path for r in spark.read.parquet(f"{out}/damaged_files").collect()} == {"submissions/cut.zst", "submissions/noise.zst"}

@@ -380,6 +380,22 @@ def describe_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.describe_clusters(last.select("id", "cluster"), _graph(spark, source_dir)[0])
 
 
+def cluster_topics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words typical of the wikis of each of the largest clusters."""
+    from mentiongraph.operators.topics import cluster_topics as topics
+
+    levels = louvain_levels(spark, source_dir)
+    last = levels.where(F.col("level") == levels.agg(F.max("level")).scalar())
+    return topics(last, wiki_graph(spark, source_dir).pages, G.cluster_shares(last, k=50))
+
+
+def correct_missing_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Existing communities that links to missing ones probably meant."""
+    from mentiongraph.operators.corrections import correct_missing_targets as correct
+
+    return correct(build_wiki_refs_snapshot(spark, source_dir), latest_community_meta(spark, source_dir))
+
+
 def related_communities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten communities that pages most typically mention along with each one."""
     from mentiongraph.operators.related import related_communities as related

@@ -24,6 +24,7 @@ from mentiongraph.llm import (
     quality,
     repeats,
     resampling,
+    suffix_trees,
     token_counts,
     tokens,
 )
@@ -70,7 +71,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_words_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without passages of 50 words that an earlier one holds."""
-    return repeats.repeats_report(read_input(spark, sf_dir, "documents"), "words")
+    return repeats.repeats_report(read_input(spark, sf_dir, "documents"), "words", suffix_trees.in_trees)
 
 
 def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ about every sixteen symbols, dealt to buckets by hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -249,14 +249,21 @@ def _cutter(unit: str, runs: str, windows: str, result: str):
     return cut
 
 
-def find_repeats(docs: DataFrame, unit: str) -> tuple[DataFrame, str]:
+def by_hash(asking: DataFrame, unit: str, runs: str, buckets: int) -> DataFrame:
+    """The windows in the runs listed in column ``runs`` that a smaller document holds, as ``doc`` and ``window``."""
+    windows = asking.mapInArrow(_edge_windows(unit, runs, buckets), "bucket bigint, window binary, doc binary")
+    return windows.groupBy("bucket").applyInArrow(_compare_windows, "doc bigint, window bigint")
+
+
+def find_repeats(docs: DataFrame, unit: str, compare: Callable[[DataFrame, str, str, int], DataFrame] = by_hash) -> tuple[DataFrame, str]:
     """Add a struct column with what is left of each text; also returns its name.
 
     ``size`` and ``removed`` count symbols, ``spans`` the removed stretches;
     ``kept`` is the rest as UTF-8 bytes, words joined by one space. A symbol is
     removed if a window over it also starts in a document with a smaller
     ``doc_id``. Null texts are empty. Rows without an id neither lose text nor
-    make others lose it; rows of equal id do not affect each other.
+    make others lose it; rows of equal id do not affect each other. ``compare``
+    finds the repeated windows at the edges of passages, as ``by_hash`` does.
     """
     store = IterationStore(docs.sparkSession, "repeats")
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
@@ -274,8 +281,7 @@ def find_repeats(docs: DataFrame, unit: str) -> tuple[DataFrame, str]:
     )
     # Both joins deal ``docs`` by doc_id in the same way, so the texts are shuffled once.
     joined = lambda found: docs.join(found.hint("merge"), docs["doc_id"] == found[key], "left").drop(key)
-    windows = joined(lists.select(key, of_edges)).mapInArrow(_edge_windows(unit, of_edges, buckets), "bucket bigint, window binary, doc binary")
-    single = windows.groupBy("bucket").applyInArrow(_compare_windows, "doc bigint, window bigint")
+    single = compare(joined(lists.select(key, of_edges)), unit, of_edges, buckets)
     single = single.groupBy(F.col("doc").alias(key)).agg(F.collect_set("window").alias(of_windows))
     found = lists.select(key, of_runs).join(single, key, "full")
     kind = "struct<size:bigint,removed:bigint,spans:bigint,kept:binary>"
@@ -298,9 +304,9 @@ def without_repeats(docs: DataFrame, unit: str = "bytes") -> DataFrame:
     return found.withColumn("text", text).select(*[f"`{c}`" for c in docs.columns])
 
 
-def repeats_report(docs: DataFrame, unit: str) -> DataFrame:
+def repeats_report(docs: DataFrame, unit: str, compare: Callable[[DataFrame, str, str, int], DataFrame] = by_hash) -> DataFrame:
     """Sizes and a digest of what is left of each document."""
-    found, result = find_repeats(docs.select("doc_id", "text"), unit)
+    found, result = find_repeats(docs.select("doc_id", "text"), unit, compare)
     r = F.col(result)
     spans = [r["spans"].alias("n_spans")] if unit == "bytes" else []
     return found.select(

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from mentiongraph.llm import repeats
+from mentiongraph.llm import repeats, suffix_trees
 from tests.conftest import data_dir
 
 
@@ -31,24 +31,45 @@ def _brute(docs, unit):
         yield (d, len(s), sum(gone), *([spans] if unit == "bytes" else []), hashlib.sha256(kept).hexdigest())
 
 
-@pytest.mark.parametrize("unit", ["words", "bytes"])
+WAYS = [("words", repeats.by_hash), ("bytes", repeats.by_hash), ("words", suffix_trees.in_trees)]
+
+
+@pytest.mark.parametrize("unit, compare", WAYS)
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_equals_comparing_all_windows(spark, name, unit):
+def test_equals_comparing_all_windows(spark, name, unit, compare):
     docs = spark.read.parquet(f"{data_dir(name)}/documents.parquet").select("doc_id", "text")
-    got = sorted(map(tuple, repeats.repeats_report(docs, unit).collect()), key=repr)
+    got = sorted(map(tuple, repeats.repeats_report(docs, unit, compare).collect()), key=repr)
     assert got == sorted(_brute([tuple(r) for r in docs.collect()], unit), key=repr)
 
 
-@pytest.mark.parametrize("unit", ["words", "bytes"])
-def test_odd_texts(spark, unit):
+@pytest.mark.parametrize("unit, compare", WAYS)
+def test_odd_texts(spark, unit, compare):
     base = " ".join(f"é{i * 7919 % 1000}" for i in range(120))
     rows = [
         (5, base), (3, "x " + base[40:] + " y"), (3, base), (9, base[:300] + "!" + base[300:]), (None, base), (4, None), (6, ""),
         (7, "a " * 400), (8, "a " * 333 + "b"), (10, "a " * 49), (11, "b" + "a " * 51),
     ]
     df = spark.createDataFrame([(d, t, 1) for d, t in rows], "doc_id long, text string, repeats int")
-    got = sorted(map(tuple, repeats.repeats_report(df, unit).collect()), key=repr)
+    got = sorted(map(tuple, repeats.repeats_report(df, unit, compare).collect()), key=repr)
     assert got == sorted(_brute(rows, unit), key=repr)
     cut = repeats.without_repeats(df, unit)
     assert cut.columns == df.columns and cut.count() == len(rows)
     assert repeats.without_repeats(df.limit(0), unit).count() == 0
+
+
+def test_empty_table_in_trees(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert repeats.repeats_report(empty, "words", suffix_trees.in_trees).count() == 0
+
+
+@pytest.mark.parametrize("limit", [0, 3])
+def test_crowded_prefixes(spark, monkeypatch, limit):
+    """One passage in many documents, each with other words around it."""
+    monkeypatch.setattr(suffix_trees, "SUBTREE_STRETCHES", limit)
+    passage = " ".join(f"p{i * i % 97}" for i in range(70))
+    around = lambda d, side: " ".join(f"{side}{d * 31 + i}" for i in range(60))
+    rows = [(d, f"{around(d, 'a')} {passage} {around(d, 'b')}") for d in range(40)] + [(50, passage), (51, "x " * 60 + passage)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, repeats.repeats_report(df, "words", suffix_trees.in_trees).collect()))
+    assert got == sorted(_brute(rows, "words"))
+    assert sum(r[2] for r in got) >= 70 * 41

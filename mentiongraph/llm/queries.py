@@ -24,6 +24,7 @@ from mentiongraph.llm import (
     quality,
     repeats,
     resampling,
+    suffix_arrays,
     suffix_trees,
     token_counts,
     tokens,
@@ -76,7 +77,7 @@ def repeated_words_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without passages of 50 bytes that an earlier one holds."""
-    return repeats.repeats_report(read_input(spark, sf_dir, "documents"), "bytes")
+    return repeats.repeats_report(read_input(spark, sf_dir, "documents"), "bytes", suffix_arrays.in_arrays)
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,22 +39,22 @@ _IN_WORD = byte_class(WHITE_SPACE)
 _SEED = np.uint64(0x5851F42D4C957F2D)
 
 
-def _stretches(runs: str):
+def emit_stretches(unit: str, runs: str):
     """The text under each run listed in column ``runs``, with the gram that its suffixes share."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asking = (b.filter(pc.greater(pc.list_value_length(b.column(runs)), 0)) for b in batches)
         for batch in slices(asking, "text", repeats.SLICE):
-            s = Symbols(batch.column("text"), "words")
+            s = Symbols(batch.column("text"), unit)
             asked = np.flatnonzero(repeats._listed(s.run, s.doc, repeats._filled(batch.column(runs))))
-            begin = s.words.start[s.start[asked]].tolist()
-            end = s.words.end[s.start[asked] + s.length[asked] + WINDOW - 2].tolist()
+            begin, last = s.start[asked], s.start[asked] + s.length[asked] + WINDOW - 2
+            begin, end = (s.words.start[begin], s.words.end[last]) if unit == "words" else (begin, last + 1)
             text = s.data.tobytes()
             yield pa.RecordBatch.from_pydict(
                 {
                     "gram": s.mark[asked].view(np.int64),
                     "doc": repeats._ids(batch, s.doc[asked]),
-                    "text": pa.array([text[a:b] for a, b in zip(begin, end)], pa.binary()),
+                    "text": pa.array([text[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary()),
                 }
             )
 
@@ -130,24 +130,31 @@ def _single_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def in_trees(asking: DataFrame, unit: str, runs: str, buckets: int) -> DataFrame:
-    """Like ``repeats.by_hash``, for words only."""
-    if unit != "words":
-        raise ValueError("suffix trees are grown over words")
-    store = IterationStore(asking.sparkSession, "suffix_trees")
-    stretches = store.save(asking.mapInArrow(_stretches(runs), "gram bigint, doc bigint, text binary"))
+def compare_stretches(asking: DataFrame, store: IterationStore, buckets: int, stretches, compare, single_nodes) -> DataFrame:
+    """The windows that a smaller document holds, from stretches of text grouped by a gram that they share.
+
+    ``stretches`` emits them, ``compare`` finds the repeated windows of a group
+    that fits into memory, and ``single_nodes`` takes apart those of crowded grams.
+    """
+    stretches = store.save(asking.mapInArrow(stretches, "gram bigint, doc bigint, text binary"))
     # Stored, so that Spark knows its size when it picks the joins.
     crowded = store.save(stretches.groupBy("gram").count().where(F.col("count") > SUBTREE_STRETCHES).select("gram"))
     # Small groups share a task.
     group = F.pmod(F.xxhash64("gram"), F.lit(4 * buckets))
-    repeated = (
-        stretches.join(crowded, "gram", "left_anti").groupBy(group).applyInArrow(_grow_trees, "doc bigint, window bigint")
-    )
+    repeated = stretches.join(crowded, "gram", "left_anti").groupBy(group).applyInArrow(compare, "doc bigint, window bigint")
     if crowded.isEmpty():
         return repeated
     suffixes = store.save(
-        stretches.join(crowded, "gram", "left_semi").select("doc", "text").mapInArrow(_single_nodes, "node binary, doc bigint, window bigint")
+        stretches.join(crowded, "gram", "left_semi").select("doc", "text").mapInArrow(single_nodes, "node binary, doc bigint, window bigint")
     )
     nodes = suffixes.groupBy("node").agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.count("*").alias("leaves"))
     nodes = store.save(nodes.where("least < most"))
     return repeated.unionByName(join_groups(suffixes, nodes, "node", "leaves").where("doc > least").select("doc", "window"))
+
+
+def in_trees(asking: DataFrame, unit: str, runs: str, buckets: int) -> DataFrame:
+    """Like ``repeats.by_hash``, for words only."""
+    if unit != "words":
+        raise ValueError("suffix trees are grown over words")
+    store = IterationStore(asking.sparkSession, "suffix_trees")
+    return compare_stretches(asking, store, buckets, emit_stretches(unit, runs), _grow_trees, _single_nodes)

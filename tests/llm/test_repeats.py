@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
 import pytest
 
-from mentiongraph.llm import repeats, suffix_trees
+from mentiongraph.llm import repeats, suffix_arrays, suffix_trees
 from tests.conftest import data_dir
 
 
@@ -31,7 +32,7 @@ def _brute(docs, unit):
         yield (d, len(s), sum(gone), *([spans] if unit == "bytes" else []), hashlib.sha256(kept).hexdigest())
 
 
-WAYS = [("words", repeats.by_hash), ("bytes", repeats.by_hash), ("words", suffix_trees.in_trees)]
+WAYS = [("words", repeats.by_hash), ("bytes", repeats.by_hash), ("words", suffix_trees.in_trees), ("bytes", suffix_arrays.in_arrays)]
 
 
 @pytest.mark.parametrize("unit, compare", WAYS)
@@ -62,14 +63,26 @@ def test_empty_table_in_trees(spark):
     assert repeats.repeats_report(empty, "words", suffix_trees.in_trees).count() == 0
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefgh é"])
+def test_induced_order_is_that_of_suffixes(alphabet):
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list(alphabet), rng.integers(1, 60))).encode() for _ in range(300)] + [b"a" * 99, b"\0b" * 40]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    place = suffix_arrays.sort_suffixes(data, np.append(0, np.cumsum([len(t) for t in texts])))
+    suffixes = [t[i:] for t in texts for i in range(len(t))]
+    rank = {s: r for r, s in enumerate(sorted(set(suffixes)))}
+    assert np.unique(place, return_inverse=True)[1].tolist() == [rank[s] for s in suffixes]
+
+
+@pytest.mark.parametrize("unit, compare", WAYS[2:])
 @pytest.mark.parametrize("limit", [0, 3])
-def test_crowded_prefixes(spark, monkeypatch, limit):
+def test_crowded_prefixes(spark, monkeypatch, limit, unit, compare):
     """One passage in many documents, each with other words around it."""
     monkeypatch.setattr(suffix_trees, "SUBTREE_STRETCHES", limit)
     passage = " ".join(f"p{i * i % 97}" for i in range(70))
     around = lambda d, side: " ".join(f"{side}{d * 31 + i}" for i in range(60))
     rows = [(d, f"{around(d, 'a')} {passage} {around(d, 'b')}") for d in range(40)] + [(50, passage), (51, "x " * 60 + passage)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
-    got = sorted(map(tuple, repeats.repeats_report(df, "words", suffix_trees.in_trees).collect()))
-    assert got == sorted(_brute(rows, "words"))
+    got = sorted(map(tuple, repeats.repeats_report(df, unit, compare).collect()))
+    assert got == sorted(_brute(rows, unit))
     assert sum(r[2] for r in got) >= 70 * 41

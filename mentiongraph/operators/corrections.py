@@ -38,7 +38,7 @@ def correct_missing_targets(refs: DataFrame, meta_latest: DataFrame) -> DataFram
     totals = refs.groupBy(F.col("subreddit_to").alias("name")).agg(F.sum("total").alias("mentions"))
     plain = F.regexp_replace("name", "[-_]", "").alias("plain")
     missing = store.save(
-        totals.join(meta_latest.select(F.col("key").alias("name")), "name", "left_anti").select("name", "mentions", plain)
+        totals.join(meta_latest.select(F.col("key").alias("name")).hint("merge"), "name", "left_anti").select("name", "mentions", plain)
     )
     # One edit needs five characters and two need nine; the other name may lack as many.
     wrong = missing.select("name", "plain", _shortened(5, 9))
@@ -46,8 +46,9 @@ def correct_missing_targets(refs: DataFrame, meta_latest: DataFrame) -> DataFram
     known = known.where(F.length("plain") <= missing.agg(F.max(F.length("plain"))).scalar() + 2)
     known = known.select(F.col("name").alias("key"), "subscribers", F.col("plain").alias("other"), _shortened(4, 7))
     distance = F.levenshtein("plain", "other")
-    near = wrong.join(known, "short").withColumn("distance", distance)
+    # A name has up to 200 shortened forms: far more than its file size tells, so no side is broadcast.
+    near = wrong.join(known.hint("merge"), "short").withColumn("distance", distance)
     near = near.where((F.col("distance") <= 2) & (F.col("distance") * 4 < F.length("plain")))
     rank = F.struct("distance", F.col("subscribers").isNull().alias("unknown"), (-F.col("subscribers").cast("long")).alias("fewer"), "key")
     best = near.groupBy("name").agg(F.min(rank).alias("best"))
-    return missing.join(best, "name", "left").select("name", "mentions", F.col("best.key").alias("suggestion"), "best.distance")
+    return missing.join(best.hint("merge"), "name", "left").select("name", "mentions", F.col("best.key").alias("suggestion"), "best.distance")

@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 
 from mentiongraph.operators import graph as G
-from mentiongraph.operators.louvain import louvain_levels
+from mentiongraph.operators.louvain import _best_moves, louvain_levels
 from mentiongraph.operators.related import related_communities
 
 
@@ -73,6 +73,14 @@ def test_louvain_levels(spark, seed):
         assert max(n for n, _, _ in expected) > 1
 
 
+def test_every_unit_that_gains_may_move_in_one_round(spark):
+    # Twelve separate pairs: the greater end of each gains by joining the smaller one.
+    ends = [(f"a{i:02}", f"b{i:02}") for i in range(12)]
+    state = spark.createDataFrame([(v, 1, v) for pair in ends for v in pair], "id string, k long, cluster string")
+    links = spark.createDataFrame([(x, x, 1, y, 1) for a, b in ends for x, y in ((a, b), (b, a))], "src string, own string, k long, nc string, k_in long")
+    assert {(r.id, r.next) for r in _best_moves(state, links, 24, smaller=True).collect()} == {(b, a) for a, b in ends}
+
+
 def test_clusters_are_told_by_their_largest_members(spark):
     rows = [(f"m{i}", "a", [None, 3, 9, 9, -1, 7, 8][i]) for i in range(7)] + [("z", "z", None)]
     clusters = spark.createDataFrame([r[:2] for r in rows], "id string, cluster string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mentiongraph.sources.tables import IterationStore
+from mentiongraph.sources.tables import GraphStore
 
 
 def cluster_topics(clusters: DataFrame, pages: DataFrame, described: DataFrame, k: int = 10) -> DataFrame:
@@ -17,7 +17,7 @@ def cluster_topics(clusters: DataFrame, pages: DataFrame, described: DataFrame,
     where the words of all nodes let one expect so many; only scores above 1
     count. Nodes without any word are left out of all counts.
     """
-    store = IterationStore(pages.sparkSession, "topics")
+    store = GraphStore(pages.sparkSession, "topics")
     words = F.transform(F.regexp_extract_all("content", F.lit(r"\p{L}{3,}"), F.lit(0)), F.lower)
     # Texts end here: only a node and its words are shuffled.
     used = pages.select(F.col("subreddit").alias("id"), F.explode(F.array_distinct(words)).alias("word")).distinct()

@@ -271,7 +271,7 @@ def describe_clusters(clusters: DataFrame, nodes: DataFrame, k: int = 50, member
     """
     top = cluster_shares(clusters, k)
     order = Window.partitionBy("cluster").orderBy(F.col("subscribers").desc_nulls_last(), "id")
-    rows = clusters.join(F.broadcast(top.select("cluster")), "cluster", "left_semi").join(nodes.select("id", "subscribers"), "id")
+    rows = clusters.join(F.broadcast(top.select("cluster")), "cluster", "left_semi").join(nodes.select("id", "subscribers").hint("merge"), "id")
     rows = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= members)
     names = rows.groupBy("cluster").agg(F.sort_array(F.collect_list(F.struct("place", "id"))).alias("best"))
     return top.join(names, "cluster").select("cluster", "n", "pct", F.concat_ws(", ", "best.id").alias("description"))

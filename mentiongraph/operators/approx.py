@@ -1,10 +1,10 @@
 """Approximate reports for very large mention tables.
 
-* Distinct mentioners per target use HyperLogLog++ sketches (``rsd`` 1%).
-  Sketches are tiny, so a target mentioned by millions of authors costs the
-  same as a small one. Targets whose estimate is small are recounted
-  exactly, because HyperLogLog's small-range estimate is not exact; the
-  recount only touches the (target, author) pairs of those small targets.
+* Distinct mentioners per target use HyperLogLog++ sketches (``rsd`` 1%) for
+  targets with many mentions, so one mentioned by millions of authors costs no
+  more than its sketch. A sketch takes about 13 KB, so targets with few mentions
+  are cheaper to count exactly. So are those whose estimate is small, because
+  HyperLogLog's small-range estimate is not exact.
 * Heavy targets use a grouped count with map-side partial aggregation; the
   shuffle carries at most one row per target per task, and the threshold is
   a scalar subquery over the total.
@@ -16,26 +16,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mentiongraph.sources.tables import IterationStore
+
 # Estimates below this are recounted exactly. With a 1% relative standard
 # deviation an estimate of 150 or more is far above a true count below 100.
 EXACT_BELOW = 150
+# Targets with fewer mentions need less memory without a sketch.
+SKETCH_FROM = 2000
 
 
 def approx_distinct_mentioners(mentions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``target, authors`` for every ``r/`` target (lower-cased)."""
-    rows = mentions.where(F.col("subreddit_to").startswith("r/")).select(
-        F.lower("subreddit_to").alias("target"), "author"
-    )
-    est = rows.groupBy("target").agg(F.approx_count_distinct("author", rsd).alias("est"))
-    small = est.where(F.col("est") < EXACT_BELOW).select("target")
-    exact = (
-        rows.join(small, "target", "left_semi")
-        .groupBy("target")
-        .agg(F.count_distinct("author").alias("exact"))
-    )
-    return est.join(exact, "target", "left").select(
-        "target", F.coalesce(F.col("exact"), F.col("est")).cast("bigint").alias("authors")
-    )
+    store = IterationStore(mentions.sparkSession, "mentioners")
+    rows = mentions.where(F.col("subreddit_to").startswith("r/"))
+    rows = store.save(rows.select(F.lower("subreddit_to").alias("target"), "author"))
+    often = rows.groupBy("target").count().where(F.col("count") >= SKETCH_FROM).select("target")
+    # At most one target for every SKETCH_FROM mentions, so both broadcasts are small.
+    sketches = rows.join(F.broadcast(often), "target", "left_semi").groupBy("target")
+    sketches = sketches.agg(F.approx_count_distinct("author", rsd).cast("bigint").alias("authors"))
+    sketches = store.save(sketches.where(F.col("authors") >= EXACT_BELOW))
+    others = rows.join(F.broadcast(sketches.select("target")), "target", "left_anti")
+    return sketches.unionByName(others.groupBy("target").agg(F.count_distinct("author").alias("authors")))
 
 
 def approx_heavy_targets(mentions: DataFrame, share: float = 0.01) -> DataFrame:

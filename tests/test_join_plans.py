@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from mentiongraph.operators import approx
+from mentiongraph.operators import wiki as W
 from mentiongraph.operators.corrections import correct_missing_targets
+from mentiongraph.operators.dictionaries import decode_post_refs, encode_mentions, mention_authors, new_names
+from mentiongraph.sources.tables import GraphStore
 
 
 def _plan(df) -> str:
@@ -15,3 +19,41 @@ def test_shortened_names_are_not_broadcast(spark):
     fixed = correct_missing_targets(refs, meta)
     assert "Broadcast" not in _plan(fixed)
     assert [tuple(r) for r in fixed.collect()] == [("catpicture", 2, "cat_pictures", 1)]
+
+
+def test_dictionaries_are_not_broadcast(spark):
+    mentions = spark.createDataFrame([(False, "ann", 7, "r/a", "r/b")], "is_submission boolean, author string, created_utc int, subreddit_from string, subreddit_to string")
+    users = spark.createDataFrame([("ann", 1)], "name string, id long")
+    communities = spark.createDataFrame([("r/a", 1), ("r/b", 2)], "name string, id long")
+    facts = encode_mentions(mentions, users, communities)
+    names = decode_post_refs(facts, users, communities)
+    for df in (facts, names, new_names(mention_authors(mentions), users)):
+        assert "Broadcast" not in _plan(df)
+    assert [tuple(r) for r in names.collect()] == [(False, "ann", 7, "r/a", "r/b")]
+
+
+def test_registered_names_are_not_broadcast(spark):
+    names = spark.createDataFrame([("Foo", None, None, None)], "name string, nsfw boolean, subscribers int, disconnected boolean")
+    meta = spark.createDataFrame([("foo", True, 3)], "key string, over18 boolean, subscribers int")
+    refs = spark.createDataFrame([("Foo", "bar")], "subreddit_from string, subreddit_to string")
+    for df in (W.resolve_communities(names, meta), W.unresolved_communities(names, meta), W.frontier(refs, names), W.flag_disconnected(names, refs)):
+        assert "Broadcast" not in _plan(df)
+    assert [tuple(r) for r in W.resolve_communities(names, meta).collect()] == [("Foo", True, 3, None)]
+
+
+def test_large_graph_state_is_not_broadcast(spark, monkeypatch):
+    store = GraphStore(spark, "test")
+    small = store.save(spark.range(9))
+    monkeypatch.setattr(GraphStore, "SMALL_BYTES", 0)
+    large = store.save(spark.range(9))
+    assert "Broadcast" in _plan(small.join(spark.range(5), "id"))
+    assert "Broadcast" not in _plan(large.join(store.save(spark.range(5)), "id"))
+
+
+def test_only_targets_with_many_mentions_are_estimated(spark, monkeypatch):
+    monkeypatch.setattr(approx, "SKETCH_FROM", 400)
+    rows = [("r/Often", f"a{i}") for i in range(400)] + [("r/bot", "b")] * 500 + [("r/few", f"a{i % 200}") for i in range(399)] + [("u/x", "a")]
+    mentions = spark.createDataFrame(rows, "subreddit_to string, author string")
+    got = dict(map(tuple, approx.approx_distinct_mentioners(mentions).collect()))
+    assert abs(got.pop("r/often") - 400) <= 20
+    assert got == {"r/bot": 1, "r/few": 200}

@@ -23,15 +23,15 @@ def resolve_communities(names: DataFrame, meta_latest: DataFrame) -> DataFrame:
 
     ``names`` holds ``name, nsfw, subscribers, disconnected``; extra columns
     pass through. The snapshot is unique per key, so this is a left equi-join
-    that never multiplies rows; AQE broadcasts the snapshot when its measured
-    size allows and sort-merges otherwise.
+    that never multiplies rows. Both sides grow with the graph and every round
+    joins them, so neither is gathered on the driver for a broadcast.
     """
     meta = meta_latest.select(
         F.col("key").alias("_key"),
         F.col("over18").alias("_over18"),
         F.col("subscribers").alias("_subscribers"),
     )
-    joined = names.join(meta, fold_case(names["name"]) == meta["_key"], "left")
+    joined = names.join(meta.hint("merge"), fold_case(names["name"]) == meta["_key"], "left")
     found = F.col("_key").isNotNull()
     cols = []
     for c in names.columns:
@@ -49,7 +49,7 @@ def resolve_communities(names: DataFrame, meta_latest: DataFrame) -> DataFrame:
 def unresolved_communities(names: DataFrame, meta_latest: DataFrame) -> DataFrame:
     """Registered names without metadata under their lower-cased form."""
     keys = meta_latest.select(F.col("key"))
-    return names.join(keys, fold_case(names["name"]) == keys["key"], "left_anti")
+    return names.join(keys.hint("merge"), fold_case(names["name"]) == keys["key"], "left_anti")
 
 
 def collect_pages(names: DataFrame, meta_latest: DataFrame, pages_latest: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def build_wiki_refs(pages: DataFrame, lookaround: bool = False) -> DataFrame:
 def frontier(refs: DataFrame, communities: DataFrame) -> DataFrame:
     """Distinct targets equal (case-sensitively) to no registered name."""
     targets = refs.select(F.col("subreddit_to").alias("name")).distinct()
-    return targets.join(communities.select("name"), "name", "left_anti")
+    return targets.join(communities.select("name").hint("merge"), "name", "left_anti")
 
 
 def register_communities(communities: DataFrame, names: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def flag_disconnected(communities: DataFrame, refs: DataFrame) -> DataFrame:
     targets still count. Every row gets true or false.
     """
     ends = ref_endpoints(refs).select(F.col("name").alias("_end"))
-    joined = communities.join(ends, communities["name"] == ends["_end"], "left")
+    joined = communities.join(ends.hint("merge"), communities["name"] == ends["_end"], "left")
     return joined.select(
         *[
             F.col("_end").isNull().alias("disconnected") if c == "disconnected" else F.col(c)

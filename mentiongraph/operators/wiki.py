@@ -62,7 +62,7 @@ def collect_pages(names: DataFrame, meta_latest: DataFrame, pages_latest: DataFr
     """
     keys = meta_latest.select(F.col("key").alias("_key"))
     resolved = names.select(F.col("name").alias("_registered")).join(
-        keys, fold_case(F.col("_registered")) == F.col("_key"), "inner"
+        keys.hint("merge"), fold_case(F.col("_registered")) == F.col("_key"), "inner"
     )
     pages = pages_latest.where(F.col("name") != STYLESHEET).select(
         "owner", F.col("name").alias("_page"), "content"

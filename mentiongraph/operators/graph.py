@@ -42,7 +42,7 @@ def graph_edges(refs: DataFrame, communities: DataFrame) -> DataFrame:
     self-loops stay.
     """
     nodes = communities.where(is_graph_node()).select(F.col("name").alias("subreddit_to"))
-    return refs.join(nodes, "subreddit_to", "left_semi").select(
+    return refs.join(nodes.hint("merge"), "subreddit_to", "left_semi").select(
         F.col("subreddit_from").alias("source"),
         F.col("subreddit_to").alias("target"),
         F.col("total").alias("weight"),
@@ -57,7 +57,7 @@ def isolated_graph_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def undirected_weights(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """One edge per unordered pair of distinct nodes: ``a < b, weight``."""
-    ids = nodes.select("id")
+    ids = nodes.select("id").hint("merge")
     kept = (
         edges.where(F.col("source") != F.col("target"))
         .join(ids.withColumnRenamed("id", "source"), "source", "left_semi")

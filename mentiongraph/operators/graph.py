@@ -56,16 +56,20 @@ def isolated_graph_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def undirected_weights(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """One edge per unordered pair of distinct nodes: ``a < b, weight``."""
+    """One edge per unordered pair of distinct nodes: ``a < b, weight``.
+
+    Edges are summed before the joins with the nodes, which then shuffle one row
+    for each pair.
+    """
     ids = nodes.select("id").hint("merge")
-    kept = (
+    pairs = (
         edges.where(F.col("source") != F.col("target"))
-        .join(ids.withColumnRenamed("id", "source"), "source", "left_semi")
-        .join(ids.withColumnRenamed("id", "target"), "target", "left_semi")
+        .groupBy(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b"))
+        .agg(F.sum("weight").cast("bigint").alias("weight"))
     )
-    return kept.groupBy(
-        F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")
-    ).agg(F.sum("weight").cast("bigint").alias("weight"))
+    for end in ("a", "b"):
+        pairs = pairs.join(ids.withColumnRenamed("id", end), end, "left_semi")
+    return pairs.select("a", "b", "weight")
 
 
 def _both_directions(pairs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from mentiongraph.operators import approx
+from mentiongraph.operators import graph as G
 from mentiongraph.operators import wiki as W
 from mentiongraph.operators.corrections import correct_missing_targets
 from mentiongraph.operators.dictionaries import decode_post_refs, encode_mentions, mention_authors, new_names
@@ -57,3 +58,12 @@ def test_only_targets_with_many_mentions_are_estimated(spark, monkeypatch):
     got = dict(map(tuple, approx.approx_distinct_mentioners(mentions).collect()))
     assert abs(got.pop("r/often") - 400) <= 20
     assert got == {"r/bot": 1, "r/few": 200}
+
+
+def test_edges_are_summed_before_they_are_joined(spark):
+    nodes = spark.createDataFrame([("a",), ("b",)], "id string")
+    edges = spark.createDataFrame([("a", "b", 2), ("b", "a", 3), ("a", "a", 9), ("a", "x", 1)], "source string, target string, weight long")
+    pairs = G.undirected_weights(nodes, edges)
+    plan = _plan(pairs)
+    assert plan.index("SortMergeJoin") < plan.index("HashAggregate")  # the last step comes first
+    assert [tuple(r) for r in pairs.collect()] == [("a", "b", 5)]

@@ -33,7 +33,7 @@ from mentiongraph.operators.wiki import (
     unresolved_communities,
 )
 from mentiongraph.sources.seeds import load_seed_list
-from mentiongraph.sources.snapshots import latest_community_meta, latest_wiki_pages
+from mentiongraph.sources.snapshots import drop_pages, latest_community_meta, latest_wiki_pages
 from mentiongraph.sources.tables import is_committed, read_table, write_table
 
 COMMUNITY_COLUMNS = ["name", "nsfw", "subscribers", "disconnected", "round"]
@@ -63,14 +63,15 @@ def stage_snapshots(
     """Write the current metadata and page snapshots once per store.
 
     Every round joins against them; materialising avoids reducing the full
-    page history again in each round.
+    page history again in each round. Stylesheets, which no round collects, are
+    left out before their texts are shuffled.
     """
     meta_path = f"{store}/snapshot/meta_latest"
     pages_path = f"{store}/snapshot/pages_latest"
     if not is_committed(spark, meta_path):
         write_table(latest_community_meta(meta), meta_path)
     if not is_committed(spark, pages_path):
-        write_table(latest_wiki_pages(wiki_pages), pages_path)
+        write_table(latest_wiki_pages(drop_pages(wiki_pages)), pages_path)
     return read_table(spark, meta_path), read_table(spark, pages_path)
 
 

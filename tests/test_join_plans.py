@@ -7,6 +7,7 @@ from mentiongraph.operators import graph as G
 from mentiongraph.operators import wiki as W
 from mentiongraph.operators.corrections import correct_missing_targets
 from mentiongraph.operators.dictionaries import decode_post_refs, encode_mentions, mention_authors, new_names
+from mentiongraph.plans.discovery import stage_snapshots
 from mentiongraph.sources.tables import GraphStore
 
 
@@ -67,3 +68,10 @@ def test_edges_are_summed_before_they_are_joined(spark):
     plan = _plan(pairs)
     assert plan.index("SortMergeJoin") < plan.index("HashAggregate")  # the last step comes first
     assert [tuple(r) for r in pairs.collect()] == [("a", "b", 5)]
+
+
+def test_stylesheets_are_not_staged(spark, scratch_dir):
+    meta = spark.sql("SELECT 'Foo' AS name, true AS over18, 1 AS subscribers, timestamp_ntz'2025-01-01 00:00:00' AS fetched_at")
+    pages = spark.sql("SELECT 'Foo' AS subreddit, explode(array('index', 'config/stylesheet', 'config/sidebar')) AS name, 'text' AS content, timestamp_ntz'2025-01-01 00:00:00' AS fetched_at")
+    _, staged = stage_snapshots(spark, meta, pages, f"{scratch_dir}/store")
+    assert {r.name for r in staged.collect()} == {"index", "config/sidebar"}

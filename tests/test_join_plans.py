@@ -8,7 +8,7 @@ from mentiongraph.operators import wiki as W
 from mentiongraph.operators.corrections import correct_missing_targets
 from mentiongraph.operators.dictionaries import decode_post_refs, encode_mentions, mention_authors, new_names
 from mentiongraph.plans.discovery import stage_snapshots
-from mentiongraph.sources.tables import GraphStore
+from mentiongraph.sources.tables import GraphStore, write_table
 
 
 def _plan(df) -> str:
@@ -75,3 +75,8 @@ def test_stylesheets_are_not_staged(spark, scratch_dir):
     pages = spark.sql("SELECT 'Foo' AS subreddit, explode(array('index', 'config/stylesheet', 'config/sidebar')) AS name, 'text' AS content, timestamp_ntz'2025-01-01 00:00:00' AS fetched_at")
     _, staged = stage_snapshots(spark, meta, pages, f"{scratch_dir}/store")
     assert {r.name for r in staged.collect()} == {"index", "config/sidebar"}
+
+
+def test_stored_tables_are_compressed_well(spark, scratch_dir):
+    files = spark.read.parquet(write_table(spark.range(9), f"{scratch_dir}/table")).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)

@@ -36,6 +36,8 @@ from mentiongraph.sources.seeds import load_seed_list
 from mentiongraph.sources.snapshots import drop_pages, latest_community_meta, latest_wiki_pages
 from mentiongraph.sources.tables import is_committed, read_table, write_table
 
+# Keeps page texts smaller than the default codec does.
+TEXT_CODEC = "zstd"
 COMMUNITY_COLUMNS = ["name", "nsfw", "subscribers", "disconnected", "round"]
 
 
@@ -71,7 +73,7 @@ def stage_snapshots(
     if not is_committed(spark, meta_path):
         write_table(latest_community_meta(meta), meta_path)
     if not is_committed(spark, pages_path):
-        write_table(latest_wiki_pages(drop_pages(wiki_pages)), pages_path)
+        write_table(latest_wiki_pages(drop_pages(wiki_pages)), pages_path, compression=TEXT_CODEC)
     return read_table(spark, meta_path), read_table(spark, pages_path)
 
 
@@ -114,7 +116,7 @@ def crawl_round(
     write_table(resolve_communities(registered, meta_latest), out, "communities")
     communities = read_table(spark, out, "communities")
     write_table(unresolved_communities(communities.select("name"), meta_latest), out, "unresolved")
-    write_table(collect_pages(communities, meta_latest, pages_latest), out, "pages")
+    write_table(collect_pages(communities, meta_latest, pages_latest), out, "pages", compression=TEXT_CODEC)
     write_table(build_wiki_refs(read_table(spark, out, "pages")), out, "refs")
     all_names = communities.select("name")
     if registered_before is not None:

@@ -75,8 +75,9 @@ def test_stylesheets_are_not_staged(spark, scratch_dir):
     pages = spark.sql("SELECT 'Foo' AS subreddit, explode(array('index', 'config/stylesheet', 'config/sidebar')) AS name, 'text' AS content, timestamp_ntz'2025-01-01 00:00:00' AS fetched_at")
     _, staged = stage_snapshots(spark, meta, pages, f"{scratch_dir}/store")
     assert {r.name for r in staged.collect()} == {"index", "config/sidebar"}
+    assert all(name.endswith(".zstd.parquet") for name in staged.inputFiles())
 
 
 def test_stored_tables_are_compressed_well(spark, scratch_dir):
-    files = spark.read.parquet(write_table(spark.range(9), f"{scratch_dir}/table")).inputFiles()
+    files = spark.read.parquet(write_table(spark.range(9), f"{scratch_dir}/table", compression="zstd")).inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)

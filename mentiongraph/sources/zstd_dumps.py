@@ -10,14 +10,17 @@ The file list is a DataFrame, range-partitioned so files spread over tasks.
 ``mapInPandas`` streams each file through a decoder in fixed-size chunks and
 emits batches of at most ``batch_lines`` lines and about ``batch_bytes``
 bytes, so memory per task is bounded by the decoder window, one batch and
-one line, never by the file size. Files
+one line, never by the file size. Of the files with large windows, each
+executor decodes one at a time, so that it never holds several of them. Files
 are opened through ``pyarrow.fs``, which reads local, HDFS and object-store
 paths alike.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,10 @@ from mentiongraph.sources.tables import read_table, write_table
 
 # Largest window a dump may use: 2^31 bytes.
 MAX_WINDOW = 1 << 31
+# Larger windows than decoders accept by default; an executor holds one of them at a time.
+LARGE_WINDOW = 1 << 27
+# The header of a frame takes no more bytes than this.
+HEADER_BYTES = 18
 # Compressed bytes decoded at a time. Repetitive text may grow a thousandfold.
 READ_BYTES = 1 << 14
 # One row for each line, and one without a number for each damaged file.
@@ -62,6 +69,33 @@ def _open(uri: str):
     return filesystem.open_input_stream(where, compression=None)
 
 
+@contextmanager
+def _large_window() -> Iterator[None]:
+    """Wait until no other task of this executor decodes a file with a large window.
+
+    An executor's tasks share its working folder, so they lock that. The lock
+    also ends with the process that holds it.
+    """
+    import fcntl
+
+    folder = os.open(".", os.O_RDONLY)
+    try:
+        fcntl.flock(folder, fcntl.LOCK_EX)
+        yield
+    finally:
+        os.close(folder)
+
+
+def _window(frame: bytes) -> int:
+    """Bytes of text that a decoder of this frame must keep; 0 if its header is damaged."""
+    import zstandard
+
+    try:
+        return zstandard.get_frame_parameters(frame).window_size
+    except zstandard.ZstdError:
+        return 0
+
+
 def _read_lines(raw) -> Iterator[tuple[bytes | None, str | None]]:
     """``(line, None)`` for each line of a compressed stream, then ``(None, damage)`` if it has any.
 
@@ -69,34 +103,41 @@ def _read_lines(raw) -> Iterator[tuple[bytes | None, str | None]]:
     """
     import zstandard
 
-    decompressor = zstandard.ZstdDecompressor(max_window_size=MAX_WINDOW)
-    frame, open_line = None, []
-    while data := raw.read(READ_BYTES):
-        while data:
-            frame = frame or decompressor.decompressobj()
-            try:
-                text = frame.decompress(data)
-            except zstandard.ZstdError as error:
-                yield None, str(error)
-                return
-            data = frame.unused_data if frame.eof else b""
-            frame = None if frame.eof else frame
-            # Lines end at "\n" only; "\r" and other separators stay in the value.
-            *ended, rest = text.split(b"\n")
-            if ended:
-                yield b"".join([*open_line, ended[0]]), None
-                yield from ((line, None) for line in ended[1:])
-                open_line = []
-            if rest:
-                open_line.append(rest)
-    if frame:
-        yield None, "cut off"
-    elif open_line:
-        yield b"".join(open_line), None
+    with ExitStack() as held:
+        decompressor = zstandard.ZstdDecompressor(max_window_size=MAX_WINDOW)
+        frame, open_line, alone = None, [], False
+        while data := raw.read(READ_BYTES):
+            while data:
+                if not frame:
+                    if len(data) < HEADER_BYTES:
+                        data += raw.read(READ_BYTES)
+                    if not alone and _window(data) > LARGE_WINDOW:
+                        held.enter_context(_large_window())
+                        alone = True
+                    frame = decompressor.decompressobj()
+                try:
+                    text = frame.decompress(data)
+                except zstandard.ZstdError as error:
+                    yield None, str(error)
+                    return
+                data = frame.unused_data if frame.eof else b""
+                frame = None if frame.eof else frame
+                # Lines end at "\n" only; "\r" and other separators stay in the value.
+                *ended, rest = text.split(b"\n")
+                if ended:
+                    yield b"".join([*open_line, ended[0]]), None
+                    yield from ((line, None) for line in ended[1:])
+                    open_line = []
+                if rest:
+                    open_line.append(rest)
+        if frame:
+            yield None, "cut off"
+        elif open_line:
+            yield b"".join(open_line), None
 
 
 def decode_dump_files(
-    files: Iterator[pd.DataFrame], batch_lines: int = 65536, batch_bytes: int = 16 << 20
+    files: Iterator[pd.DataFrame], batch_lines: int = 65536, batch_bytes: int = 4 << 20
 ) -> Iterator[pd.DataFrame]:
     """``mapInPandas`` body: (path, uri) rows to rows of ``DECODED_SCHEMA``."""
     for chunk in files:

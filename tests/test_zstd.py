@@ -3,12 +3,15 @@ lines, only files directly under the two dump folders."""
 
 from __future__ import annotations
 
+import fcntl
+import io
 import os
+from threading import Thread
 
 import pytest
 import zstandard
 
-from mentiongraph.sources.zstd_dumps import land_zstd_dumps
+from mentiongraph.sources.zstd_dumps import _read_lines, land_zstd_dumps
 
 
 def _frame(data: bytes, window_log: int | None = None) -> bytes:
@@ -81,3 +84,21 @@ def test_damage_costs_only_the_lines_it_hits(spark, scratch_dir):
     }
     assert [tuple(r) for r in spark.read.parquet(f"{out}/broken_lines").collect()] == [("comments/bytes.zst", 2, b"\xfftwo")]
     assert {r.path for r in spark.read.parquet(f"{out}/damaged_files").collect()} == {"submissions/cut.zst", "submissions/noise.zst"}
+
+
+def test_one_large_window_at_a_time():
+    small, large = _frame(b"a\nb\n"), _frame(b"c\n", 31)
+    got = []
+    # Only the second frame of the file has a large window.
+    task = Thread(target=lambda: got.extend(line for line, _ in _read_lines(io.BytesIO(small + large))), daemon=True)
+    folder = os.open(".", os.O_RDONLY)
+    try:
+        fcntl.flock(folder, fcntl.LOCK_EX)  # as another task of the executor does
+        assert [line for line, _ in _read_lines(io.BytesIO(small))] == [b"a", b"b"]
+        task.start()
+        task.join(1)
+        assert task.is_alive() and got == [b"a", b"b"]
+    finally:
+        os.close(folder)
+    task.join(60)
+    assert got == [b"a", b"b", b"c"]

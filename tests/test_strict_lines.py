@@ -24,3 +24,13 @@ def test_only_single_objects_are_valid(spark):
 def test_names_with_a_line_break_are_invalid(spark):
     df = spark.createDataFrame([("r/foo",), ("r/foo\n",), ("r/a b",), ("u/",)], "name string")
     assert [r[0] for r in df.select(has_invalid_tail(F.col("name"))).collect()] == [False, True, True, False]
+
+
+def test_only_white_space_may_follow_a_flat_object(spark):
+    flat = '{"created_utc":1735700000,"subreddit":"a","author":"b","body":"c"}'
+    # Deliberately corrupted lines, made up for the test.
+    bad = [flat + end for end in ("\f", "\v", "\u2028", "\u00a0", " 1", "]", "{")] + ["[" + flat, "1" + flat, flat[:-1]]
+    lines = [flat, f" \t{flat} \r\n", *bad]
+    df = spark.createDataFrame([("comments/RC_2025-01_000.zst", i, v) for i, v in enumerate(lines)], "path string, line_no long, value string")
+    assert sorted(r.line_no for r in parse_comments(df).collect()) == [0, 1]
+    assert sorted(r.line_no for r in rejected_records(df).collect()) == list(range(2, len(lines)))

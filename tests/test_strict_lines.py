@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from mentiongraph.functions.mentions import has_invalid_tail
+from mentiongraph.operators.posts import explode_mentions
 from mentiongraph.sources.dumps import parse_comments, rejected_records
 
 GOOD = '{"created_utc":1735700000,"subreddit":"a","author":"b","body":"it\'s [x] {y}"}'
@@ -34,3 +35,14 @@ def test_only_white_space_may_follow_a_flat_object(spark):
     df = spark.createDataFrame([("comments/RC_2025-01_000.zst", i, v) for i, v in enumerate(lines)], "path string, line_no long, value string")
     assert sorted(r.line_no for r in parse_comments(df).collect()) == [0, 1]
     assert sorted(r.line_no for r in rejected_records(df).collect()) == list(range(2, len(lines)))
+
+
+def test_texts_without_a_mention_prefix_are_not_searched(spark):
+    posts = spark.createDataFrame(
+        [(False, "x", 1, "a", text) for text in ("plain", "r/b u/c", "R/b", None)],
+        "is_submission boolean, author string, created_utc int, subreddit string, text string",
+    )
+    mentions = explode_mentions(posts)
+    assert [r.subreddit_to for r in mentions.collect()] == ["r/b", "u/c"]
+    plan = mentions._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(") < plan.index("Contains(text")
